@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+EPOCH = "1970-01-01 00:00:00"
 MICROS_PER_HOUR = 3_600_000_000.0
 MICROS_PER_DAY = 86_400_000_000
 
@@ -20,7 +20,7 @@ def ts_literal(value: str) -> Column:
 def epoch_micros(col: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_diff("MICROSECOND", EPOCH, c)
+    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), c)
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
