@@ -52,14 +52,20 @@ def solar_health(ratio="performance_ratio", efficiency="efficiency") -> Column:
     return F.when(r.isNotNull(), r * 100.0).otherwise(clip(e * 500.0, 0.0, 100.0))
 
 
-def health_formula(type_name: str) -> Column:
-    """Health score expression over the columns of the type's sensor table."""
+def health_formula(type_name: str, cols: dict | None = None) -> Column:
+    """Health score expression over the columns of the type's sensor table (or the given columns)."""
+    c = cols or {}
     if type_name == "battery":
-        return battery_health()
+        return battery_health(
+            c.get("voltage", "voltage"), c.get("temperature", "temperature"),
+            c.get("internal_resistance", "internal_resistance"), c.get("soc", "soc"),
+        )
     if type_name == "generator":
-        return generator_health()
+        return generator_health(
+            c.get("oil_pressure", "oil_pressure"), c.get("coolant_temp", "coolant_temp"), c.get("vibration", "vibration")
+        )
     if type_name == "solar_panel":
-        return solar_health()
+        return solar_health(c.get("performance_ratio", "performance_ratio"), c.get("efficiency", "efficiency"))
     return F.lit(DEFAULT_HEALTH)
 
 

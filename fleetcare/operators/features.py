@@ -86,7 +86,9 @@ def kept_readings(df: DataFrame, eq: EquipmentType) -> DataFrame:
     return first_per_key(df, [eq.id_col, "timestamp"], by="id")
 
 
-def feature_table(df: DataFrame, eq: EquipmentType, unit: str = "day", dedupe: bool = True) -> DataFrame:
+def feature_table(
+    df: DataFrame, eq: EquipmentType, unit: str = "day", dedupe: bool = True, carry: dict | None = None
+) -> DataFrame:
     """The model feature table of one equipment type from its raw readings (decimals as doubles).
 
     Steps: keep one reading per (component, timestamp); fill nulls of the measurement
@@ -94,8 +96,16 @@ def feature_table(df: DataFrame, eq: EquipmentType, unit: str = "day", dedupe: b
     rolling mean/std over 6 rows per component, type features; remaining nulls become 0.
     """
     cols = list(eq.measurements)
-    base = df.select("id", eq.id_col, "timestamp", *[F.col(c).cast("double").alias(c) for c in cols])
+    carry = carry or {}
+    base = df.select(
+        "id", eq.id_col, "timestamp", *[F.col(c).cast("double").alias(c) for c in cols],
+        *[F.col(c).cast("double").alias(f"_raw_{c}") for c in cols],
+    )
     kept = kept_readings(base, eq) if dedupe else base
+    if carry:
+        raw = {c: F.col(f"_raw_{c}") for c in cols}
+        kept = kept.withColumns({name: fn(raw) for name, fn in carry.items()})
+    kept = kept.drop(*[f"_raw_{c}" for c in cols])
     filled = fill_median(kept, cols)
     clipped = iqr_clip(filled, cols)
     timed = add_time_features(clipped)
@@ -106,7 +116,7 @@ def feature_table(df: DataFrame, eq: EquipmentType, unit: str = "day", dedupe: b
         typed = typed.withColumn("soc_change", F.coalesce(F.col("soc") - F.col("prev_soc"), F.lit(0.0)))
     rolling_cols = [n for c in eq.rolling for n in (f"{c}_rolling_mean_6", f"{c}_rolling_std_6")]
     out_cols = ["id", eq.id_col, "timestamp", *cols, *MODEL_TIME_FEATURES, *rolling_cols, *MODEL_TYPE_FEATURES[eq.name]]
-    out = typed.select(*out_cols)
+    out = typed.select(*out_cols, *carry)
     numeric = [c for c in out_cols if c not in ("id", eq.id_col, "timestamp")]
     return out.na.fill(0, subset=numeric).na.fill(0.0, subset=numeric)
 
