@@ -146,3 +146,15 @@ def overwrite_dates(df: DataFrame, path: str, date_col: str = "day") -> None:
 
 def to_json_text(value) -> str:
     return json.dumps(value, sort_keys=True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists (Hadoop file system of the path, so it works on any store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet write to ``path`` finished (its commit marker is present)."""
+    return path_exists(spark, f"{path}/_SUCCESS")
