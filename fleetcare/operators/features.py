@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcare.functions.time import time_feature_columns
-from fleetcare.operators.clean import fill_median, iqr_clip
+from fleetcare.operators.clean import fill_median, quartile_bounds
 from fleetcare.operators.dedupe import first_per_key
 from fleetcare.operators.history import BUCKET, HALO, bucket_window, with_history
 from fleetcare.registry import EquipmentType
@@ -86,14 +86,38 @@ def kept_readings(df: DataFrame, eq: EquipmentType) -> DataFrame:
     return first_per_key(df, [eq.id_col, "timestamp"], by="id")
 
 
+def fit_cleaning_stats(kept: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row: ``median`` (struct of column medians) and ``fence`` (struct of IQR fences of the filled columns).
+
+    These are the statistics a model is trained with; saving them with the model lets
+    scoring clean new readings exactly as the training rows were cleaned.
+    """
+    meds = kept.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in cols])
+    fences = quartile_bounds(fill_median(kept, cols), cols)
+    return meds.select(F.struct(*cols).alias("median"), fences.select(F.struct(*cols)).scalar().alias("fence"))
+
+
+def apply_cleaning_stats(df: DataFrame, cols: Sequence[str], stats: DataFrame) -> DataFrame:
+    """Fill nulls with the medians and clip to the fences of a one-row stats frame."""
+    out = df.withColumn("_st", stats.select(F.struct("median", "fence")).scalar())
+    st = F.col("_st")
+    filled = {c: F.coalesce(F.col(c).cast("double"), st["median"][c]) for c in cols}
+    return out.withColumns({
+        c: F.least(F.greatest(filled[c], st["fence"][c]["lower"]), st["fence"][c]["upper"]) for c in cols
+    }).drop("_st")
+
+
 def feature_table(
-    df: DataFrame, eq: EquipmentType, unit: str = "day", dedupe: bool = True, carry: dict | None = None
+    df: DataFrame, eq: EquipmentType, unit: str = "day", dedupe: bool = True, carry: dict | None = None,
+    stats: DataFrame | None = None,
 ) -> DataFrame:
     """The model feature table of one equipment type from its raw readings (decimals as doubles).
 
     Steps: keep one reading per (component, timestamp); fill nulls of the measurement
     columns with the column median; clip them to their IQR fences; add time features,
     rolling mean/std over 6 rows per component, type features; remaining nulls become 0.
+    Medians and fences come from ``stats`` when given (a model's saved statistics),
+    otherwise from the kept rows themselves.
     """
     cols = list(eq.measurements)
     carry = carry or {}
@@ -106,8 +130,9 @@ def feature_table(
         raw = {c: F.col(f"_raw_{c}") for c in cols}
         kept = kept.withColumns({name: fn(raw) for name, fn in carry.items()})
     kept = kept.drop(*[f"_raw_{c}" for c in cols])
-    filled = fill_median(kept, cols)
-    clipped = iqr_clip(filled, cols)
+    if stats is None:
+        stats = fit_cleaning_stats(kept, cols)
+    clipped = apply_cleaning_stats(kept, cols, stats)
     timed = add_time_features(clipped)
     lags = ["soc"] if eq.name == "battery" else []
     rolled = add_row_window_features(timed, [eq.id_col], rolling=eq.rolling, k=6, lags=lags, unit=unit)
