@@ -10,6 +10,7 @@ bucket instead of landing in one task, and nothing is quadratic (no range join).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ def asof_join(
     f = facts.select(
         *[F.col(k) for k in keys], F.col(fact_time).alias("_t"), F.lit(0).alias("_side"),
         F.col(fact_id).cast("long").alias("_oid"), fact_struct.alias("_fact"), F.lit(None).alias("_ev"),
-    ).filter(F.greatest(*[F.col(k).isNull() for k in keys]) == F.lit(False))
+    ).filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
     e = events.select(
         *[F.col(k) for k in keys], F.col(event_time).alias("_t"), F.lit(1).alias("_side"),
         F.col(event_id).cast("long").alias("_oid"), F.lit(None).cast(f.schema["_fact"].dataType).alias("_fact"),
