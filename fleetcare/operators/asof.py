@@ -27,7 +27,7 @@ def asof_join(
     fact_cols: Sequence[str],
     event_id: str = "id",
     fact_id: str = "id",
-    unit: str = "day",
+    unit: str = "auto",
     prefix: str = "",
 ) -> DataFrame:
     """Left as-of join: every event row with ``fact_cols`` of the newest fact at or before its time.

@@ -31,7 +31,7 @@ def add_row_window_features(
     k: int = 6,
     lags: Sequence[str] = (),
     order: Sequence[str] = ORDER,
-    unit: str = "day",
+    unit: str = "auto",
 ) -> DataFrame:
     """Rolling mean / sample std over the last ``k`` rows and previous-row values per part.
 
@@ -108,7 +108,7 @@ def apply_cleaning_stats(df: DataFrame, cols: Sequence[str], stats: DataFrame) -
 
 
 def feature_table(
-    df: DataFrame, eq: EquipmentType, unit: str = "day", dedupe: bool = True, carry: dict | None = None,
+    df: DataFrame, eq: EquipmentType, unit: str = "auto", dedupe: bool = True, carry: dict | None = None,
     stats: DataFrame | None = None,
 ) -> DataFrame:
     """The model feature table of one equipment type from its raw readings (decimals as doubles).

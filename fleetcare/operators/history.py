@@ -10,8 +10,10 @@ a component holding a third of the data would stall the job. These helpers parti
 * :func:`neighbours` - the nearest non-null value before / after each row, however far
   away: within a bucket by window, across buckets from a small per-bucket summary.
 
-The bucket is a ``date_trunc`` unit ('hour', 'day', 'week', 'month'); choose it so a
-bucket of the busiest component fits one task.
+The bucket is a ``date_trunc`` unit ('minute', 'hour', 'day', ...). With ``unit="auto"``
+(the default) it is chosen from the data: the coarsest of day / hour / minute whose busiest
+(component, bucket) holds at most ``TARGET_BUCKET_ROWS`` rows, measured by one small
+aggregation (count per component and bucket, combined map-side).
 """
 
 from __future__ import annotations
@@ -24,20 +26,39 @@ from pyspark.sql import functions as F
 BUCKET = "_bucket"
 HALO = "_halo"
 
+#: Largest number of rows one (component, time bucket) may hold with ``unit="auto"``.
+TARGET_BUCKET_ROWS = 2_000_000
+
+#: Bucket units tried by ``unit="auto"``, coarsest first.
+AUTO_UNITS = ("day", "hour", "minute")
+
+
+def choose_unit(df: DataFrame, part: Sequence[str], ts: str = "timestamp", target: int = TARGET_BUCKET_ROWS) -> str:
+    """Coarsest bucket unit whose busiest (part, bucket) holds at most ``target`` rows."""
+    for unit in AUTO_UNITS:
+        top = df.groupBy(*part, F.date_trunc(unit, F.col(ts))).count().agg(F.max("count")).first()[0]
+        if top is None or top <= target:
+            return unit
+    return "second"
+
+
+def resolve_unit(df: DataFrame, part: Sequence[str], ts: str, unit: str) -> str:
+    return choose_unit(df, part, ts) if unit == "auto" else unit
+
 
 def add_bucket(df: DataFrame, ts: str = "timestamp", unit: str = "day") -> DataFrame:
     return df.withColumn(BUCKET, F.date_trunc(unit, F.col(ts)))
 
 
 def with_history(
-    df: DataFrame, part: Sequence[str], order: Sequence[str], k: int, ts: str = "timestamp", unit: str = "day"
+    df: DataFrame, part: Sequence[str], order: Sequence[str], k: int, ts: str = "timestamp", unit: str = "auto"
 ) -> DataFrame:
     """Rows of ``df`` plus, per (part, bucket), copies of the ``k - 1`` preceding rows of the part.
 
     Use ``Window.partitionBy(*part, BUCKET).orderBy(*order)`` on the result and drop rows
     with ``HALO`` true afterwards.
     """
-    b = add_bucket(df, ts, unit)
+    b = add_bucket(df, ts, resolve_unit(df, part, ts, unit))
     cols = list(df.columns)
     base = b.withColumn(HALO, F.lit(False))
     if k <= 1:
@@ -69,14 +90,14 @@ def neighbours(
     order: Sequence[str],
     values: dict[str, Column],
     ts: str = "timestamp",
-    unit: str = "day",
+    unit: str = "auto",
 ) -> DataFrame:
     """Add ``prev_<name>`` / ``next_<name>``: nearest non-null value at or before / at or after each row.
 
     ``values`` maps a name to an expression that is null where the row has no value (a
     struct works, to carry a timestamp along with a value).
     """
-    b = add_bucket(df, ts, unit)
+    b = add_bucket(df, ts, resolve_unit(df, part, ts, unit))
     for name, expr in values.items():
         b = b.withColumn(f"_v_{name}", expr)
     okey = F.struct(*[F.col(o) for o in order])
