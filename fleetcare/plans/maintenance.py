@@ -292,3 +292,23 @@ def optimization_opportunities(spark: SparkSession, folder: str, as_of: str = AS
     return codes.select(
         F.row_number().over(Window.orderBy("grp", "key")).alias("position"), "code"
     )
+
+
+OPTIMIZATION_OPPORTUNITIES_SQL = f"""
+WITH o AS (SELECT * FROM {_WINDOW_SQL} w),
+h AS (SELECT {canon_sql()} AS ct, component_id, "timestamp", id, CAST(health_score AS DOUBLE) AS health_score
+  FROM health_history),
+a AS (SELECT o.id, o.component_type, o.priority, (SELECT h.health_score FROM h WHERE h.ct = o.component_type
+  AND h.component_id = o.component_id AND h."timestamp" <= o.scheduled_date
+  ORDER BY h."timestamp" DESC, h.id DESC LIMIT 1) AS hs FROM o),
+s AS (SELECT COUNT(*) AS total, COUNT(*) FILTER (WHERE priority = 'CRITICAL') AS crit FROM a),
+codes AS (
+  SELECT 0 AS g, '' AS k, 'reduce_emergency_maintenance' AS code FROM s WHERE crit > 2
+  UNION ALL SELECT 1, component_type, 'earlier_intervention:' || component_type FROM a
+    WHERE component_type IS NOT NULL GROUP BY component_type HAVING COUNT(*) > 3 AND AVG(hs) < 50
+  UNION ALL SELECT 2, '0', 'condition_based_scheduling' FROM s WHERE total > 0
+  UNION ALL SELECT 2, '1', 'spare_parts_optimisation' FROM s WHERE total > 0
+  UNION ALL SELECT 2, '2', 'staff_training' FROM s WHERE total > 0
+  UNION ALL SELECT 3, '', 'collect_more_data' FROM s WHERE total = 0)
+SELECT CAST(row_number() OVER (ORDER BY g, k) AS INTEGER) AS position, code FROM codes
+"""

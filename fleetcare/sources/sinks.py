@@ -1,4 +1,4 @@
-"""Sinks: append-only logs, idempotent appends, CSV export, date-partitioned summary tables.
+"""Sinks: append-only logs, idempotent appends, date-partitioned tables, versioned state folders.
 
 Logs are Parquet tables. Appends that must survive a restart go through
 :func:`append_new`, which anti-joins the rows against the keys already stored, so a
@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import json
 import time
 
 from pyspark.errors import AnalysisException
@@ -134,20 +133,11 @@ def append_alerts(spark, path: str, alerts: DataFrame, key: list[str]) -> None:
     append_new(spark, rows, path, ["id"])
 
 
-def export_csv(df: DataFrame, path: str, order: list[str]) -> None:
-    """Write a header CSV data set whose part files, read in name order, are sorted by ``order``."""
-    df.orderBy(*order).write.mode("overwrite").option("header", True).csv(path)
-
-
 def overwrite_dates(df: DataFrame, path: str, date_col: str = "day") -> None:
     """Replace exactly the date partitions present in ``df`` (dynamic partition overwrite)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(path))
 
 
-def to_json_text(value) -> str:
-    return json.dumps(value, sort_keys=True)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists (Hadoop file system of the path, so it works on any store)."""
     jvm = spark.sparkContext._jvm
