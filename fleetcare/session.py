@@ -25,6 +25,29 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "fleet
     )
 
 
+#: Settings the jobs are written for on a large cluster (tens of TB of readings). AQE sizes the
+#: shuffle partitions at run time from ``advisoryPartitionSizeInBytes``; the initial count only
+#: needs to be large enough for the biggest shuffle; skewed joins are split by AQE, and the
+#: per-component windows split hot components by time bucket themselves.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
+def apply_cluster_settings(spark: SparkSession, overrides: dict[str, str] | None = None) -> SparkSession:
+    """Set :data:`CLUSTER_SETTINGS` (plus ``overrides``) on a running session."""
+    for k, v in {**CLUSTER_SETTINGS, **(overrides or {})}.items():
+        spark.conf.set(k, v)
+    return spark
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A folder under the cluster's shared checkpoint directory for tables, models and stream state.
 
