@@ -48,6 +48,19 @@ def apply_cluster_settings(spark: SparkSession, overrides: dict[str, str] | None
     return spark
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The session's shared checkpoint directory (see :func:`work_dir`); ``checkpoint()`` writes there."""
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if base and not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
+    if not base:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="fleetcare-"))
+    return sc.getCheckpointDir()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A folder under the cluster's shared checkpoint directory for tables, models and stream state.
 
@@ -55,12 +68,4 @@ def work_dir(spark: SparkSession, name: str) -> str:
     Only a local session without one gets a fresh temporary directory; a cluster session
     without a shared directory is an error, since machine-local folders are not shared.
     """
-    sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        base = tempfile.mkdtemp(prefix="fleetcare-")
-        sc.setCheckpointDir(base)
-        base = sc.getCheckpointDir()
-    return os.path.join(base, "fleetcare", name)
+    return os.path.join(shared_dir(spark), "fleetcare", name)
