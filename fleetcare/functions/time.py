@@ -33,6 +33,13 @@ def whole_days_between(start: Column | str, end: Column | str) -> Column:
     return F.floor((epoch_micros(end) - epoch_micros(start)) / F.lit(MICROS_PER_DAY)).cast("int")
 
 
+def hour_start(col: Column | str) -> Column:
+    """The wall-clock hour a zone-less timestamp falls in, as a zone-less timestamp."""
+    c = F.col(col) if isinstance(col, str) else col
+    zero = F.lit(0)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), zero, zero)
+
+
 def minus_days(ts: Column, days: int) -> Column:
     return ts - F.make_interval(days=F.lit(days))
 

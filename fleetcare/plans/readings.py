@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetcare.functions import health as H
-from fleetcare.functions.time import time_feature_columns
+from fleetcare.functions.time import hour_start, time_feature_columns
 from fleetcare.operators.dedupe import latest_per_key
 from fleetcare.operators.features import add_row_window_features, kept_readings, type_feature_columns
 from fleetcare.operators.history import BUCKET, HALO, bucket_window, choose_unit, with_history
@@ -99,7 +99,7 @@ def solar_hourly(spark: SparkSession, folder: str, as_of: str = AS_OF, days: int
     start = as_of_col(as_of) - F.make_interval(days=F.lit(days))
     return (
         s.filter(F.col("timestamp") > start)
-        .groupBy(F.date_trunc("hour", "timestamp").alias("hour"))
+        .groupBy(hour_start("timestamp").alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("readings"),
             F.avg("power_output").alias("avg_power"),

@@ -31,7 +31,7 @@ BATTERY = EquipmentType(
     name="battery",
     table="battery_data",
     id_col="battery_id",
-    measurements=("voltage", "current", "soc", "temperature", "internal_resistance", "cycle_count", "capacity_ah"),
+    measurements=("voltage", "current", "soc", "temperature", "internal_resistance", "capacity_ah", "cycle_count"),
     rolling=("voltage", "current", "soc", "temperature", "internal_resistance"),
     required=("id", "timestamp", "battery_id", "voltage", "current", "soc", "temperature", "internal_resistance"),
     primary="soc",
