@@ -49,3 +49,23 @@ class Tables:
         if table not in SCHEMAS:
             raise AttributeError(table)
         return decimals_to_double(self.raw(table))
+
+
+def read_table_jdbc(
+    spark: SparkSession, url: str, table: str, num_partitions: int, properties: dict[str, str] | None = None,
+    id_col: str = "id",
+) -> DataFrame:
+    """Read one table from a database over JDBC, split into ``num_partitions`` id ranges.
+
+    The id bounds come from one small query; Spark then issues one range query per
+    partition, so the read is parallel. Columns are cast to the declared schema, so the
+    result has the same types as the Parquet reader's.
+    """
+    props = dict(properties or {})
+    bounds = spark.read.jdbc(url, f"(SELECT MIN({id_col}) AS lo, MAX({id_col}) AS hi FROM {table}) b",
+                             properties=props).first()
+    lo, hi = (bounds["lo"], bounds["hi"]) if bounds and bounds["lo"] is not None else (0, 0)
+    raw = spark.read.jdbc(url, table, column=id_col, lowerBound=int(lo), upperBound=int(hi) + 1,
+                          numPartitions=num_partitions, properties=props)
+    schema = SCHEMAS[table]
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
