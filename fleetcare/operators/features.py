@@ -97,11 +97,13 @@ def fit_cleaning_stats(kept: DataFrame, cols: Sequence[str]) -> DataFrame:
     return meds.select(F.struct(*cols).alias("median"), fences.select(F.struct(*cols)).scalar().alias("fence"))
 
 
-def apply_cleaning_stats(df: DataFrame, cols: Sequence[str], stats: DataFrame) -> DataFrame:
-    """Fill nulls with the medians and clip to the fences of a one-row stats frame."""
+def apply_cleaning_stats(df: DataFrame, cols: Sequence[str], stats: DataFrame, clip: bool = True) -> DataFrame:
+    """Fill nulls with the medians and (with ``clip``) clip to the fences of a one-row stats frame."""
     out = df.withColumn("_st", stats.select(F.struct("median", "fence")).scalar())
     st = F.col("_st")
     filled = {c: F.coalesce(F.col(c).cast("double"), st["median"][c]) for c in cols}
+    if not clip:
+        return out.withColumns(filled).drop("_st")
     return out.withColumns({
         c: F.least(F.greatest(filled[c], st["fence"][c]["lower"]), st["fence"][c]["upper"]) for c in cols
     }).drop("_st")
@@ -109,7 +111,7 @@ def apply_cleaning_stats(df: DataFrame, cols: Sequence[str], stats: DataFrame) -
 
 def feature_table(
     df: DataFrame, eq: EquipmentType, unit: str = "auto", dedupe: bool = True, carry: dict | None = None,
-    stats: DataFrame | None = None,
+    stats: DataFrame | None = None, clip: bool = True,
 ) -> DataFrame:
     """The model feature table of one equipment type from its raw readings (decimals as doubles).
 
@@ -134,7 +136,7 @@ def feature_table(
     kept = kept.drop(*[f"_raw_{c}" for c in cols])
     if stats is None:
         stats = fit_cleaning_stats(kept, cols)
-    clipped = apply_cleaning_stats(kept, cols, stats)
+    clipped = apply_cleaning_stats(kept, cols, stats, clip)
     timed = add_time_features(clipped)
     lags = ["soc"] if eq.name == "battery" else []
     rolled = add_row_window_features(timed, [eq.id_col], rolling=eq.rolling, k=6, lags=lags, unit=unit)
