@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetcare.functions.time import ts_literal
 from fleetcare.functions.types import canonical_type
-from fleetcare.operators.dedupe import latest_per_key
+from fleetcare.operators.dedupe import first_per_key, latest_per_key
 from fleetcare.registry import DEFAULT_AS_OF, EQUIPMENT, EquipmentType
 from fleetcare.sources.tables import Tables
 
@@ -54,8 +54,6 @@ def latest_predictions(t: Tables, as_of: str = AS_OF) -> DataFrame:
 
 def prediction_history(t: Tables, as_of: str = AS_OF, days: int = 30) -> DataFrame:
     """Predictions with health of the ``days`` before as_of (no upper bound), one row per id."""
-    from fleetcare.operators.dedupe import first_per_key
-
     p = t.ml_predictions.filter(
         (F.col("timestamp") >= as_of_col(as_of) - F.make_interval(days=F.lit(days)))
         & F.col("predicted_health").isNotNull()
