@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetcare.functions.time import time_feature_columns
 from fleetcare.operators.clean import fill_median, quartile_bounds
 from fleetcare.operators.dedupe import first_per_key
-from fleetcare.operators.history import BUCKET, HALO, bucket_window, resolve_unit, with_history
+from fleetcare.operators.history import BUCKET, HALO, bucket_window, bucketed_by, with_history
 from fleetcare.registry import EquipmentType
 
 ORDER = ("timestamp", "id")
@@ -127,15 +127,17 @@ def feature_table(
         "id", eq.id_col, "timestamp", *[F.col(c).cast("double").alias(c) for c in cols],
         *[F.col(c).cast("double").alias(f"_raw_{c}") for c in cols],
     )
-    # measure bucket sizes on the raw rows (two columns, no shuffle of full rows): an upper bound
-    unit = resolve_unit(base, [eq.id_col], "timestamp", unit)
-    kept = kept_readings(base, eq) if dedupe else base
+    # measure bucket sizes on the raw rows (two columns, no shuffle of full rows): an upper bound;
+    # then one shuffle by (component, bucket) serves the de-duplication and the windows
+    base = bucketed_by(base, [eq.id_col], unit=unit)
+    kept = first_per_key(base, [eq.id_col, BUCKET, "timestamp"], by="id") if dedupe else base
     if carry:
         raw = {c: F.col(f"_raw_{c}") for c in cols}
         kept = kept.withColumns({name: fn(raw) for name, fn in carry.items()})
     kept = kept.drop(*[f"_raw_{c}" for c in cols])
+    stats_rows = kept.drop(BUCKET)
     if stats is None:
-        stats = fit_cleaning_stats(kept, cols)
+        stats = fit_cleaning_stats(stats_rows, cols)
     clipped = apply_cleaning_stats(kept, cols, stats, clip)
     timed = add_time_features(clipped)
     lags = ["soc"] if eq.name == "battery" else []

@@ -50,16 +50,25 @@ def add_bucket(df: DataFrame, ts: str = "timestamp", unit: str = "day") -> DataF
     return df.withColumn(BUCKET, F.date_trunc(unit, F.col(ts)))
 
 
+def bucketed_by(df: DataFrame, part: Sequence[str], ts: str = "timestamp", unit: str = "auto") -> DataFrame:
+    """Add the time bucket and hash-partition by (part, bucket): one shuffle that later
+    de-duplication by (part, bucket, time) and windows by (part, bucket) both reuse."""
+    return add_bucket(df, ts, resolve_unit(df, part, ts, unit)).repartition(*part, BUCKET)
+
+
 def with_history(
     df: DataFrame, part: Sequence[str], order: Sequence[str], k: int, ts: str = "timestamp", unit: str = "auto"
 ) -> DataFrame:
     """Rows of ``df`` plus, per (part, bucket), copies of the ``k - 1`` preceding rows of the part.
 
     Use ``Window.partitionBy(*part, BUCKET).orderBy(*order)`` on the result and drop rows
-    with ``HALO`` true afterwards.
+    with ``HALO`` true afterwards. A frame that already carries ``BUCKET`` (see
+    :func:`bucketed_by`) keeps its partitioning: the halo rows are hash-partitioned the same
+    way, so the union needs no new shuffle of the full rows.
     """
-    b = add_bucket(df, ts, resolve_unit(df, part, ts, unit))
-    cols = list(df.columns)
+    prepared = BUCKET in df.columns
+    b = df if prepared else add_bucket(df, ts, resolve_unit(df, part, ts, unit))
+    cols = [c for c in df.columns if c != BUCKET]
     base = b.withColumn(HALO, F.lit(False))
     if k <= 1:
         return base
@@ -77,6 +86,8 @@ def with_history(
         .select(F.col("_next").alias(BUCKET), F.explode("_hist").alias("_h"))
         .select(*[F.col(f"_h.{c}").alias(c) for c in cols], F.col(BUCKET), F.lit(True).alias(HALO))
     )
+    if prepared:
+        halo = halo.repartition(*part, BUCKET)
     return base.unionByName(halo)
 
 

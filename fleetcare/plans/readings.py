@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from fleetcare.functions import health as H
 from fleetcare.functions.time import hour_start, time_feature_columns
-from fleetcare.operators.dedupe import latest_per_key
+from fleetcare.operators.dedupe import first_per_key, latest_per_key
 from fleetcare.operators.features import add_row_window_features, kept_readings, type_feature_columns
-from fleetcare.operators.history import BUCKET, HALO, bucket_window, choose_unit, with_history
+from fleetcare.operators.history import BUCKET, HALO, bucket_window, bucketed_by, with_history
 from fleetcare.plans.common import AS_OF, all_readings, as_of_col, tables
 from fleetcare.registry import BATTERY, GENERATOR, TABLES
 
@@ -471,10 +471,10 @@ FROM solar_panel_data
 
 def rolling_features(spark: SparkSession, folder: str) -> DataFrame:
     """Rolling mean and sample std of five battery measurements over each battery's last six kept readings."""
-    b = tables(spark, folder).battery_data.select("id", "battery_id", "timestamp", *BATTERY.rolling)
-    kept = kept_readings(b, BATTERY)
-    unit = choose_unit(b, ["battery_id"])
-    out = add_row_window_features(kept, ["battery_id"], rolling=BATTERY.rolling, k=6, unit=unit)
+    b = bucketed_by(tables(spark, folder).battery_data.select("id", "battery_id", "timestamp", *BATTERY.rolling),
+                    ["battery_id"])
+    kept = first_per_key(b, ["battery_id", BUCKET, "timestamp"], by="id")
+    out = add_row_window_features(kept, ["battery_id"], rolling=BATTERY.rolling, k=6)
     return out.select(
         "id", "battery_id", "timestamp",
         *[n for c in BATTERY.rolling for n in (f"{c}_rolling_mean_6", f"{c}_rolling_std_6")],
@@ -493,9 +493,9 @@ WINDOW w AS (PARTITION BY battery_id ORDER BY "timestamp", id ROWS BETWEEN 5 PRE
 
 def soc_change(spark: SparkSession, folder: str) -> DataFrame:
     """Change of state of charge from each battery's previous kept reading (0 for the first)."""
-    b = tables(spark, folder).battery_data.select("id", "battery_id", "timestamp", "soc")
-    kept = kept_readings(b, BATTERY)
-    out = add_row_window_features(kept, ["battery_id"], lags=["soc"], unit=choose_unit(b, ["battery_id"]))
+    b = bucketed_by(tables(spark, folder).battery_data.select("id", "battery_id", "timestamp", "soc"), ["battery_id"])
+    kept = first_per_key(b, ["battery_id", BUCKET, "timestamp"], by="id")
+    out = add_row_window_features(kept, ["battery_id"], lags=["soc"])
     return out.select(
         "id", "battery_id", "timestamp", "soc",
         F.coalesce(F.col("soc") - F.col("prev_soc"), F.lit(0.0)).alias("soc_change"),
