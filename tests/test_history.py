@@ -20,6 +20,7 @@ T0 = dt.datetime(2026, 1, 1)
 
 
 def _rows(seed: int, n: int = 300):
+    # readings made up for the test
     rnd = random.Random(seed)
     out = []
     for i in range(n):

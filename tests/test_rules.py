@@ -7,6 +7,7 @@ from fleetcare.functions import health as H
 from fleetcare.functions.types import canonical_type
 
 
+# type spellings made up for the test
 @pytest.mark.parametrize("raw,want", [
     ("batteries", "battery"), (" Battery ", "battery"), ("\tBATTERIES\t", "battery"), ("Battery Bank", "battery"),
     ("solar_panels", "solar_panel"), ("Solar Array", "solar_panel"), ("generators", "generator"),
