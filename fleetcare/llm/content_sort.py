@@ -1,8 +1,8 @@
 """Exact de-duplication by sorting whole texts.
 
-Spark samples splitters and range-partitions the normalised texts, then sorts each range
-externally, so equal texts lie next to each other. One pass compares each text with the one
-before it in full. The identifier is part of the order, so a large group of copies spreads over
+Spark samples splitters and range-partitions the normalised texts by their start and hash, then
+sorts each range externally, so equal texts lie next to each other. One pass compares each text
+with the one before it in full. The identifier is part of the order, so a large group of copies spreads over
 several ranges; the first and last run of each range, two small rows, join such groups again.
 """
 
@@ -21,6 +21,8 @@ from pyspark.sql.types import StringType
 
 from fleetcare.llm.common import stored, whole_text
 
+#: Characters of a text in a splitter.
+PREFIX = 32
 _RUNS = "doc_id long, keep_id long, group_size long, text_sha256 binary, at long, head boolean, edge boolean"
 
 
@@ -81,8 +83,9 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     doc_id is smaller than any other.
     """
     ranged = docs.select("doc_id", ascii_lower(whole_text()).alias("norm"))
-    order = [F.col("norm"), F.col("doc_id").desc_nulls_last()]
-    runs = stored(ranged.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_runs, _RUNS))
+    # splitters travel through the driver, so they hold a text's start and hash, not all of it
+    start, doc = [F.substring("norm", 1, PREFIX), F.xxhash64("norm")], F.col("doc_id").desc_nulls_last()
+    runs = stored(ranged.repartitionByRange(*start, doc).sortWithinPartitions(*start, "norm", doc).mapInArrow(_runs, _RUNS))
     edges = runs.filter("edge and head").groupBy("text_sha256").agg(
         F.max("keep_id").alias("_keep"), F.sum("group_size").alias("_size"), F.min("at").alias("_at"))
     return runs.join(F.broadcast(edges), "text_sha256", "left").select(

@@ -99,7 +99,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHAR
     """How often the mix takes each document; see the module's text for the method.
 
     ``docs`` has doc_id, text and source. Returns one row per input row: doc_id, source,
-    text_hash, size (words; null and empty texts have 0), source_size, target, copies (0 to
+    text_hash, order (a hash of the identifier and the text), size (words; null and empty texts have 0), source_size, target, copies (0 to
     ``most``). A null source is a source of its own. Documents of a source without words have
     0 copies. The draws depend on the rows alone, so reruns agree.
     """
@@ -133,10 +133,21 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHAR
     out = done[0]
     for more in done[1:]:
         out = out.unionByName(more)
-    return out.select("doc_id", "source", "text_hash", "size", "source_size", "target",
+    return out.select("doc_id", "source", "text_hash", "order", "size", "source_size", "target",
                       (F.col("whole") + F.round("chance")).cast("int").alias("copies"))
 
 
+def mixture(docs: DataFrame) -> DataFrame:
+    """The documents that the mix takes, each as often as it does."""
+    keys = ["text_hash", "order", "_source"]
+    taken = mix(docs).withColumn("_source", F.xxhash64("source")).groupBy(*keys).agg(F.sum("copies").alias("copies")).filter("copies > 0")
+    keyed = docs.withColumn("text_hash", F.xxhash64("text")).withColumn("order", F.xxhash64("doc_id", "text_hash")).withColumn(
+        "_source", F.xxhash64("source"))
+    # repeated rows were drawn one by one; one of them stands for the copies of all
+    return (keyed.join(taken, keys).dropDuplicates(keys)
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns))
+
+
 def mixed_words(docs: DataFrame) -> DataFrame:
     """Words that the mix takes from each document, repeats counted, beside its source's size and target."""
     return mix(docs).select("doc_id", "size", "source_size", "target",

@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetcare.llm import content_sort, mixing, sharding, token_store
-from fleetcare.llm.common import documents
+from fleetcare.llm import content_sort, decontaminate, language, licenses, mixing, near_copies as near, sharding, token_store
+from fleetcare.llm.common import benchmark, documents
 from fleetcare.session import work_dir
 
 
@@ -31,3 +31,23 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard and its place in it; shards are near equal in bytes."""
     return sharding.shard(documents(spark, folder))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names or grants."""
+    return licenses.license_scan(documents(spark, folder))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages found in documents, with their place and number of edits."""
+    return decontaminate.leaks(documents(spark, folder), benchmark(spark, folder))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of each document."""
+    return language.identify(documents(spark, folder)).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near copies among the documents, and the one of each that stays."""
+    return near.near_copies(documents(spark, folder))

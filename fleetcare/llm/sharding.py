@@ -91,22 +91,37 @@ def kd_tree(points: DataFrame, axes: list[str], weight: str, shards: int) -> Nod
     return root
 
 
-def shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """One row per document: doc_id, size, text_crc32, law, shard, slot, grown_shard.
+def coordinates() -> list[Column]:
+    """Where a document lies: its size, and its share of non-ASCII bytes, a mark of the language.
 
-    Sizes are the text's UTF-8 bytes (null: none) plus 8. The dimensions are the size and the
-    share of non-ASCII bytes, a mark of the language; a hash of the text parts rows that are
-    alike in both. All three depend on the text alone, so equal texts, null and empty ones
-    included, share a shard. Slots number a shard's rows from 0 without gaps. With another
-    shard count the tree is cut anew, so grown_shard is null.
+    A hash of the text parts documents that are alike in both. All depends on the text alone, so
+    equal texts, null and empty ones included, have one place and share a shard.
     """
     size = F.octet_length(whole_text())
     jitter = F.pmod(F.xxhash64(whole_text()), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    foreign = F.floor((size - F.char_length(whole_text())) * 1000 / (size + 1))
-    points = stored(docs.select(
-        "doc_id", (size + 8).cast("long").alias("size"), F.crc32(whole_text().cast("binary")).alias("text_crc32"),
-        (size + jitter).alias("x0"), (foreign + jitter).alias("x1")))
-    tree = kd_tree(points, ["x0", "x1"], "size", shards)
-    dealt = stored(points.select("doc_id", "size", "text_crc32", tree.shard([F.col("x0"), F.col("x1")]).cast("int").alias("shard")))
+    return [size + jitter, F.floor((size - F.char_length(whole_text())) * 1000 / (size + 1)) + jitter]
+
+
+def points(docs: DataFrame) -> DataFrame:
+    """Every document's size (the text's UTF-8 bytes plus 8), checksum and coordinates."""
+    x, y = coordinates()
+    return stored(docs.select("doc_id", (F.octet_length(whole_text()) + 8).cast("long").alias("size"),
+                              F.crc32(whole_text().cast("binary")).alias("text_crc32"), x.alias("x"), y.alias("y")))
+
+
+def shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """One row per document: doc_id, size, text_crc32, law, shard, slot, grown_shard.
+
+    Slots number a shard's rows from 0 without gaps. With another shard count the tree is cut
+    anew, so grown_shard is null. A null text has no bytes.
+    """
+    placed = points(docs)
+    number = kd_tree(placed, ["x", "y"], "size", shards).shard([F.col("x"), F.col("y")])
+    dealt = stored(placed.select("doc_id", "size", "text_crc32", number.cast("int").alias("shard")))
     return gapless_index(dealt, "shard", F.struct("doc_id", "text_crc32"), "slot", dealt.count()).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def with_shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """``docs`` with the shard of each document."""
+    return docs.withColumn("shard", kd_tree(points(docs), ["x", "y"], "size", shards).shard(coordinates()).cast("int"))
