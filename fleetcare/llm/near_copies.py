@@ -2,13 +2,14 @@
 
 A document is the set of its word shingles, and its sketch the k smallest hashes of the set.
 Documents with equal sets are one from the start. Two sets that overlap strongly share runs of
-neighbouring sketch values, so the inverted lists are kept for pairs of neighbours: a passage
-that many otherwise different documents hold seldom fills two neighbouring places.
-
-Within a list only the links that components need are tried. In the first round each set is
-compared with the list's hub, the set with the most company in all its lists. In the second,
-sets of a list that are still in different components are compared with each other. A pair
-is first estimated from the sketch of its union and then confirmed on the full sets.
+neighbouring sketch values, so the inverted lists are kept for runs of three: a passage
+that many otherwise different documents hold seldom fills three places in a row.
+
+Sets that share lists with the same much-shared set form a family. A task gets the texts of a
+family, or of two blocks of a large one, and finds all similar pairs with one matrix product on
+the full sets; it returns only the links that hold components together, so the result grows with
+the family and not with its square. Sets of a list that fall into different families are compared
+one by one: estimated from the sketch of their union, then confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from fleetcare.llm.components import components
 from fleetcare.llm.text import ALPHANUMERIC, NOT_SPACE, Powers, Words, blocks, grams, mixed, signed, words
 
 SKETCH = 32
+#: Sets of a family that a task compares with each other or with as many others.
+FAMILY_BLOCK = 1000
 #: What the estimate may miss the threshold by: four standard errors of a sketch at 0.8.
 SLACK = 0.28
 
@@ -77,6 +80,43 @@ def _confirmed(kind: np.ndarray, k: int, percent: int) -> Callable[[Iterable[pa.
     return run
 
 
+def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets overlap by ``percent`` of their union at least, from a product of their incidence matrix."""
+    size = np.array([len(s) for s in sets])
+    row = np.repeat(np.arange(len(sets)), size)
+    _, col, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = count[col] > 1
+    row, col = row[shared], (np.cumsum(count > 1) - 1)[col[shared]]
+    order = np.argsort(col, kind="stable")
+    row, col, both = row[order], col[order], np.zeros((len(sets), len(sets)), np.float32)
+    for c in range(0, int(col[-1]) + 1 if len(col) else 0, 4096):
+        i, j = np.searchsorted(col, [c, c + 4096])
+        part = np.zeros((len(sets), 4096), np.float32)
+        part[row[i:j], col[i:j] - c] = 1
+        both += part @ part.T
+    near = 100 * both >= percent * (size[:, None] + size[None] - both)
+    np.fill_diagonal(near, True)  # shingles that no other set has were left out
+    return near
+
+
+def _family_links(kind: np.ndarray, k: int, percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Links that join the similar sets of a group, one for each set but the first of a component."""
+    def run(rows: pa.Table) -> pa.Table:
+        powers, rows = Powers(), rows.combine_chunks()
+        sets = [s for b in blocks(rows.to_batches()) for s in _sets(b, kind, k, powers)]
+        near = similar(sets, percent)
+        label = np.arange(len(sets))
+        while True:
+            new = np.where(near, label[None], len(sets)).min(axis=1)
+            if (new == label).all():
+                break
+            label = new
+        linked = np.flatnonzero(label != np.arange(len(sets)))
+        name = rows.column("set")
+        return pa.table({"a": name.take(pa.array(linked)), "b": name.take(pa.array(label[linked]))})
+    return run
+
+
 def _overlap(x: Column, y: Column) -> Column:
     """The similarity of two sets, estimated on the smallest values of their union."""
     union = F.slice(F.array_sort(F.array_union(x, y)), 1, SKETCH)
@@ -96,8 +136,9 @@ def near_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, kind: np.n
     rows = stored(texts.mapInArrow(_sketches(kind, shingle), "doc_id long, text_hash long, n_shingles long, set binary, sketch array<long>"))
     sets = stored(rows.filter("set is not null").groupBy("set").agg(
         F.min("doc_id").alias("least"), F.min("text_hash").alias("text_hash"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")))
-    pair = F.transform(F.sequence(F.lit(1), F.size("sketch") - 1), lambda i: F.xxhash64(F.element_at("sketch", i), F.element_at("sketch", i + 1)))
-    keys = sets.filter("n > 1").select("set", "n", F.explode(pair).alias("key"))
+    run = lambda k: F.transform(F.sequence(F.lit(1), F.size("sketch") - k + 1), lambda i: F.xxhash64(F.slice("sketch", i, k)))
+    # in the smallest sets one more shingle can part all runs of three
+    keys = sets.filter("n > 3").select("set", "n", F.explode(F.when(F.col("n") < 8, F.concat(run(3), run(2))).otherwise(run(3))).alias("key"))
     lists = stored(keys.join(keys.groupBy("key").agg(F.count(F.lit(1)).alias("company")).filter("company > 1"), "key"))
     sketches = sets.select("set", "sketch")
     wanted = lists.select("set").distinct().join(sets.select("set", "text_hash"), "set")
@@ -112,20 +153,29 @@ def near_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, kind: np.n
             pairs = pairs.join(full.select(F.col("set").alias(side), F.col("text").alias(f"text_{side}")), side)
         return pairs.mapInArrow(_confirmed(kind, shingle, percent), "a binary, b binary")
 
-    close = lambda x, y: F.least(x, y) * 100 >= F.greatest(x, y) * percent
+    # every set joins the family of the set with the most company that it shares a list with
     company = lists.groupBy("set").agg(F.sum("company").alias("rank"))
-    hubs = lists.join(company, "set").groupBy("key").agg(F.max(F.struct("rank", "set", "n")).alias("hub"))
-    first = (lists.join(hubs, "key").filter((F.col("set") != F.col("hub.set")) & close(F.col("n"), F.col("hub.n")))
-             .select(F.col("set").alias("a"), F.col("hub.set").alias("b")).distinct())
-    links = stored(confirm(first))
-    placed = stored(lists.join(components(links).withColumnRenamed("node", "set"), "set", "left")
-                    .withColumn("component", F.coalesce("component", "set")))
-    split = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo != hi").select("key")
-    placed = placed.join(split, "key").select("key", "set", "n", "component")
-    other = placed.select("key", F.col("set").alias("b"), F.col("n").alias("m"), F.col("component").alias("far"))
-    second = placed.withColumnRenamed("set", "a").join(other, "key").filter(
-        (F.col("a") < F.col("b")) & (F.col("component") != F.col("far")) & close(F.col("n"), F.col("m"))).select("a", "b").distinct()
-    more = stored(confirm(second))
+    hubs = lists.join(company, "set").groupBy("key").agg(F.max(F.struct("rank", "set")).alias("hub"))
+    family = stored(lists.join(hubs, "key").groupBy("set").agg(F.max("hub")["set"].alias("hub")))
+    members = family.unionByName(family.select(F.col("hub").alias("set"), "hub")).distinct()
+    blocks_of = members.groupBy("hub").agg(F.count(F.lit(1)).alias("m")).filter("m > 1").select(
+        "hub", F.ceil(F.col("m") / FAMILY_BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
+    dealt = (members.join(blocks_of, "hub").withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("hub", "set", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).join(full, "set"))
+    links = stored(dealt.groupBy("hub", "i", "j").applyInArrow(_family_links(kind, shingle, percent), "a binary, b binary"))
+    # sets of a list that belong to different families, and aren't linked yet, are compared one by one
+    placed = (lists.select("key", "set", "n").join(family, "set").join(components(links).withColumnRenamed("node", "set"), "set", "left")
+              .withColumn("component", F.coalesce("component", "set")))
+    placed = stored(placed)
+    split = placed.groupBy("key").agg(F.min("hub").alias("lo"), F.max("hub").alias("hi")).filter("lo != hi").select("key")
+    placed = placed.join(split, "key")
+    other = placed.select("key", F.col("set").alias("b"), F.col("n").alias("m"), F.col("component").alias("far"), F.col("hub").alias("away"))
+    close = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
+    pairs = placed.withColumnRenamed("set", "a").join(other, "key").filter(
+        (F.col("a") < F.col("b")) & (F.col("component") != F.col("far")) & (F.col("hub") != F.col("away")) & close).select("a", "b").distinct()
+    more = stored(confirm(pairs))
     found = components(links.unionByName(more))
     named = sets.select("set", "least").join(found.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     smallest = named.groupBy("component").agg(F.min("least").alias("component_id"))

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetcare.llm import content_sort, decontaminate, language, licenses, mixing, near_copies as near, sharding, token_store
+from fleetcare.llm import content_sort, decontaminate, language, licenses, mixing, passages, repeats, sharding, token_store
+from fleetcare.llm import near_copies as near
 from fleetcare.llm.common import benchmark, documents
 from fleetcare.session import work_dir
 
@@ -51,3 +52,13 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near copies among the documents, and the one of each that stays."""
     return near.near_copies(documents(spark, folder))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the long strings that occur more than once."""
+    return repeats.without_repeats(documents(spark, folder)).drop("kept_text")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that documents repeat word for word or nearly so."""
+    return passages.repeated_passages(documents(spark, folder))

@@ -64,7 +64,7 @@ class Powers:
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            n = max(n, BLOCK_BYTES)
+            n = max(2 * n, 1 << 16)
             for name, base in (("up", _BASE), ("down", _INVERSE)):
                 powers = np.full(n, base, np.uint64)
                 powers[0] = 1
