@@ -18,9 +18,15 @@ def ts_literal(value: str) -> Column:
 
 
 def epoch_micros(col: Column | str) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp."""
+    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp.
+
+    Built from the parts of the wall clock: a difference of timestamps would go through the
+    session's time zone, where some hours don't exist.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), c)
+    seconds = F.extract(F.lit("SECOND"), c)
+    return (F.datediff(c.cast("date"), F.lit(EPOCH).cast("date")).cast("long") * 86_400_000_000
+            + F.hour(c).cast("long") * 3_600_000_000 + F.minute(c).cast("long") * 60_000_000 + (seconds * 1_000_000).cast("long"))
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:

@@ -10,7 +10,7 @@ a component holding a third of the data would stall the job. These helpers parti
 * :func:`neighbours` - the nearest non-null value before / after each row, however far
   away: within a bucket by window, across buckets from a small per-bucket summary.
 
-The bucket is a ``date_trunc`` unit ('minute', 'hour', 'day', ...). With ``unit="auto"``
+The bucket is a wall-clock 'day', 'hour', 'minute' or 'second'. With ``unit="auto"``
 (the default) it is chosen from the data: the coarsest of day / hour / minute whose busiest
 (component, bucket) holds at most ``TARGET_BUCKET_ROWS`` rows, measured by one small
 aggregation (count per component and bucket, combined map-side).
@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetcare.functions.time import epoch_micros
+
 BUCKET = "_bucket"
 HALO = "_halo"
 
@@ -31,12 +33,18 @@ TARGET_BUCKET_ROWS = 2_000_000
 
 #: Bucket units tried by ``unit="auto"``, coarsest first.
 AUTO_UNITS = ("day", "hour", "minute")
+UNIT_MICROS = {"day": 86_400_000_000, "hour": 3_600_000_000, "minute": 60_000_000, "second": 1_000_000}
+
+
+def bucket_number(ts: str, unit: str) -> Column:
+    """Number of the wall-clock day, hour, minute or second since 1970; the session's time zone has no part in it."""
+    return F.floor(epoch_micros(ts) / F.lit(UNIT_MICROS[unit]))
 
 
 def choose_unit(df: DataFrame, part: Sequence[str], ts: str = "timestamp", target: int = TARGET_BUCKET_ROWS) -> str:
     """Coarsest bucket unit whose busiest (part, bucket) holds at most ``target`` rows."""
     for unit in AUTO_UNITS:
-        top = df.groupBy(*part, F.date_trunc(unit, F.col(ts))).count().agg(F.max("count")).first()[0]
+        top = df.groupBy(*part, bucket_number(ts, unit)).count().agg(F.max("count")).first()[0]
         if top is None or top <= target:
             return unit
     return "second"
@@ -47,7 +55,7 @@ def resolve_unit(df: DataFrame, part: Sequence[str], ts: str, unit: str) -> str:
 
 
 def add_bucket(df: DataFrame, ts: str = "timestamp", unit: str = "day") -> DataFrame:
-    return df.withColumn(BUCKET, F.date_trunc(unit, F.col(ts)))
+    return df.withColumn(BUCKET, bucket_number(ts, unit))
 
 
 def bucketed_by(df: DataFrame, part: Sequence[str], ts: str = "timestamp", unit: str = "auto") -> DataFrame:

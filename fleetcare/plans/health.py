@@ -15,9 +15,6 @@ from fleetcare.plans.common import AS_OF, as_of_col, tables
 #: Fleet-wide hub components shown on the trend page by default.
 DEFAULT_TREND_COMPONENTS = ("BATHUB0001", "SPFARM0001", "GENPLANT01")
 
-#: Up to this many ids filter as an IN list pushed into the scan; longer lists become a broadcast semi join.
-IN_LIST_LIMIT = 1000
-
 
 def _snapshots(spark, folder) -> DataFrame:
     hh = tables(spark, folder).health_history
@@ -63,12 +60,8 @@ def health_trends_for_components(
 ) -> DataFrame:
     """Health snapshots of the listed components, by type and time."""
     hh = tables(spark, folder).health_history
-    ids = list(dict.fromkeys(component_ids))
-    if len(ids) <= IN_LIST_LIMIT:
-        sel = hh.filter(F.col("component_id").isin(ids))
-    else:
-        wanted = spark.createDataFrame([(i,) for i in ids], "component_id string")
-        sel = hh.join(F.broadcast(wanted), on="component_id", how="left_semi")
+    wanted = spark.createDataFrame([(i,) for i in dict.fromkeys(component_ids)], "component_id string")
+    sel = hh.join(wanted, on="component_id", how="left_semi")
     return sel.select(
         "id", "timestamp", canonical_type("component_type").alias("component_type"), "component_id",
         "health_score", "rul_days",

@@ -70,4 +70,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("samples_used", _I), ("features_used", T.ArrayType(_S)), ("hyperparameters", _S), ("status", _S),
         ("error_message", _S), ("created_at", _TS),
     ),
+    "training_feature_stats": _schema(
+        ("id", _L), ("timestamp", _TS), ("component_type", _S), ("feature_name", _S), ("train_mean", _dec(14, 6)),
+        ("train_std", _dec(14, 6)),
+    ),
 }

@@ -23,10 +23,15 @@ def folder_key(folder: str) -> str:
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if there is none; a table that can't be read is an error."""
+    if not path_exists(spark, path):
+        return None
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # nothing but empty appends so far
+            return None
+        raise
 
 
 def append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None) -> None:
@@ -72,26 +77,26 @@ TRAINING_SCHEMA = T.StructType([
 ])
 
 
-def append_model_performance(spark, logs: str, type_name: str, model_type: str, m: dict, samples: int,
-                             duration: float, model_path: str) -> None:
-    now = dt.datetime.now()
-    row = [_ids(1)[0], now, type_name, model_type, m["mae"], m["mse"], m["rmse"], m["r2"], samples, duration,
-           model_path]
-    append_rows(spark, f"{logs}/model_performance", [row], PERFORMANCE_SCHEMA)
-
+def append_runs(spark: SparkSession, logs: str, runs: list[dict]) -> None:
+    """Log finished training runs: one write per table for all of them, with ids that are unique within it.
 
-def append_feature_importance(spark, logs: str, type_name: str, pairs: list[tuple[str, float]], version: str) -> None:
-    """One row per feature of a run, written as one batch."""
+    A run has type, model, start, end, samples, features, hyper, status and error, and when it was
+    completed also metrics, duration, path, importances (name, score) and version.
+    """
     now = dt.datetime.now()
-    ids = _ids(len(pairs))
-    rows = [[i, now, type_name, name, float(v), version] for i, (name, v) in zip(ids, pairs)]
-    append_rows(spark, f"{logs}/feature_importance", rows, IMPORTANCE_SCHEMA)
-
-
-def append_training_log(spark, logs: str, type_name: str, start, end, samples, features, hyper: dict, status: str,
-                        error: str | None) -> None:
-    row = [_ids(1)[0], dt.datetime.now(), type_name, start, end, samples, features, hyper, status, error]
-    append_rows(spark, f"{logs}/ml_training_history", [row], TRAINING_SCHEMA)
+    done = [r for r in runs if r["status"] == "completed"]
+    importances = [(r, name, float(v)) for r in done for name, v in r["importances"]]
+    tables = {
+        "model_performance": (PERFORMANCE_SCHEMA, [
+            [now, r["type"], r["model"], *(r["metrics"][m] for m in ("mae", "mse", "rmse", "r2")), r["samples"], r["duration"], r["path"]]
+            for r in done]),
+        "feature_importance": (IMPORTANCE_SCHEMA, [[now, r["type"], name, v, r["version"]] for r, name, v in importances]),
+        "ml_training_history": (TRAINING_SCHEMA, [
+            [now, r["type"], r["start"], r["end"], r["samples"], r["features"], r["hyper"], r["status"], r["error"]] for r in runs]),
+    }
+    for table, (schema, rows) in tables.items():
+        if rows:
+            append_rows(spark, f"{logs}/{table}", [[i, *row] for i, row in zip(_ids(len(rows)), rows)], schema)
 
 
 def append_predictions(spark, logs: str, preds: DataFrame) -> None:
