@@ -23,7 +23,7 @@ from fleetcare.llm.text import Powers, blocks, running_sums, signed, span_hashes
 LENGTH = 200
 GRAM = 32
 #: Bytes of segments that an index holds, on average.
-INDEX_BYTES = 1_000_000
+INDEX_BYTES = 300_000
 _PLACE_BITS = 28
 _SEPARATOR = 0xFF
 

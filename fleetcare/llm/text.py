@@ -1,6 +1,6 @@
 """Words and hashes of whole texts, computed on Arrow batches with numpy.
 
-A batch is cut into blocks of a few MB (a longer document is a block of its own), so memory is
+A batch is cut into blocks of about a MB (a longer document is a block of its own), so memory is
 bounded by the longest text. A word's hash is a difference of running polynomial sums over the
 block's bytes, so all words of a block are hashed at once.
 """
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
