@@ -51,13 +51,21 @@ class PieceEncoder:
         self.opens[[i for t, i in vocab.items() if t.startswith("Ġ")]] = True
         self.width = np.uint16 if len(self.opens) <= 1 << 16 else np.uint32
         self.known: dict[str, bytes] = {}
+        self.marks = {m: self._whole(m) for m in ",."}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.width).tobytes()
 
     def _learn(self, pieces: list[str]) -> dict[str, bytes]:
         """The ids of pieces with a space before each, all encoded as one text and parted at the spaces."""
-        pieces = [p for p in pieces if p and not p[0].isspace() and "<|" not in p]
+        wanted = [p for p in pieces if p and not p[0].isspace() and "<|" not in p]
+        # a comma or full stop after a letter or digit is never merged with it
+        ended = {p for p in wanted if p[-1] in ",." and len(p) > 1 and p[-2].isalnum()}
+        words = {p[:-1] if p in ended else p for p in wanted}
+        fresh = self._encoded([w for w in words if w not in self.known])
+        return fresh | {p: (fresh.get(p[:-1]) or self.known[p[:-1]]) + self.marks[p[-1]] for p in ended}
+
+    def _encoded(self, pieces: list[str]) -> dict[str, bytes]:
         if not pieces:
             return {}
         ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(pieces)], add_special_tokens=False)[0].ids, self.width)
