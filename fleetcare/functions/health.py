@@ -88,22 +88,32 @@ def remaining_life(health: Column | str, rate: Column | float, threshold: float
 
 # --- reading status labels ----------------------------------------------------------------
 
+#: Per type the limits of a normal reading: (measurement, side that is bad, limit, status), worst status first.
+STATUS_LIMITS = {
+    "battery": (("soc", "below", 25.0, "critical"), ("temperature", "above", 40.0, "warning"),
+                ("internal_resistance", "above", 0.08, "degraded")),
+    "generator": (("oil_pressure", "below", 35.0, "critical"), ("coolant_temp", "above", 90.0, "warning"),
+                  ("vibration", "above", 8.0, "degraded")),
+    "solar_panel": (("performance_ratio", "below", 0.7, "poor"),),
+}
+
+
+def outside(value: Column | str, side: str, limit: float) -> Column:
+    """Whether a value is on the bad side of its limit."""
+    return _c(value) < limit if side == "below" else _c(value) > limit
+
+
+def _status_by_limits(type_name: str) -> Column:
+    return F.coalesce(*[F.when(outside(m, side, limit), status) for m, side, limit, status in STATUS_LIMITS[type_name]],
+                      F.lit("normal"))
+
+
 def battery_status() -> Column:
-    return (
-        F.when(F.col("soc") < 25, "critical")
-        .when(F.col("temperature") > 40, "warning")
-        .when(F.col("internal_resistance") > 0.08, "degraded")
-        .otherwise("normal")
-    )
+    return _status_by_limits("battery")
 
 
 def generator_status() -> Column:
-    return (
-        F.when(F.col("oil_pressure") < 35, "critical")
-        .when(F.col("coolant_temp") > 90, "warning")
-        .when(F.col("vibration") > 8, "degraded")
-        .otherwise("normal")
-    )
+    return _status_by_limits("generator")
 
 
 def solar_status() -> Column:

@@ -1,9 +1,11 @@
 """Report jobs without one SQL statement, checked against the jobs they summarise and the rules in Python."""
 
+import datetime as dt
 import json
 import os
+from types import SimpleNamespace
 
-from fleetcare.plans import maintenance, predictions, reports
+from fleetcare.plans import maintenance, reports
 
 
 def _folder():
@@ -19,50 +21,47 @@ def test_patterns_round_trip(spark):
     assert p.avg_time_between_maintenance == iv["all"].avg_interval_days
 
 
-def _expected_recommendations(r, trend):
-    if r.health < 60 or r.rul < 30:
-        out = list(reports.URGENT_ACTIONS)
-    elif r.health < 75 or r.rul < 90:
-        out = list(reports.SOON_ACTIONS)
-    else:
-        out = list(reports.ROUTINE_ACTIONS)
-    if r.component_type == "battery" and r.degradation_rate < -0.5:
-        out += reports.BATTERY_ACTIONS
-    elif r.component_type == "solar_panel" and r.health < 80:
-        out += reports.SOLAR_ACTIONS
-    elif r.component_type == "generator" and trend < -1:
-        out += reports.GENERATOR_ACTIONS
-    return out + list(reports.GENERAL_ACTIONS)
-
-
-def test_recommendations_follow_rules(spark):
-    risk = {(r.component_type, r.component_id): r for r in reports.component_risk(spark, _folder()).collect()}
-    trend = {(r.component_type, r.component_id): r.health_trend
-             for r in predictions.health_trend(spark, _folder()).collect()}
+def _fleet(spark):
+    """Hand-made readings: B1 is too hot since 02:00 after a good reading, B2 recovered, G1 never had enough oil."""
+    at = lambda h: dt.datetime(2026, 11, 30, h)
+    battery = [(1, "B1", at(0), 50.0, 45.0, 0.01), (2, "B1", at(1), 50.0, 30.0, 0.01), (3, "B1", at(2), 50.0, 41.0, 0.01),
+               (4, "B1", at(3), 50.0, 43.5, None), (5, "B2", at(0), 10.0, 30.0, 0.01), (6, "B2", at(1), 60.0, 30.0, 0.01),
+               (7, "B2", dt.datetime(2026, 12, 2), 5.0, 30.0, 0.01)]
+    generator = [(1, "G1", at(0), 20.0, 80.0, 1.0), (2, "G1", at(5), 30.0, 80.0, 1.0)]
+    alerts = [(1, at(1), "battery", "B1", "heat", False), (1, at(1), "battery", "B1", "heat", False),
+              (2, at(2), "Battery", "B1", "heat", None), (3, at(2), "battery", "B2", "heat", True)]
+    key = "id long, {} string, timestamp timestamp_ntz, {}"
+    return SimpleNamespace(
+        battery_data=spark.createDataFrame(battery, key.format("battery_id", "soc double, temperature double, internal_resistance double")),
+        generator_data=spark.createDataFrame(generator, key.format("generator_id", "oil_pressure double, coolant_temp double, vibration double")),
+        solar_panel_data=spark.createDataFrame([], key.format("panel_id", "performance_ratio double")),
+        alerts=spark.createDataFrame(alerts, "id long, timestamp timestamp_ntz, component_type string, component_id string, "
+                                             "alert_type string, resolved boolean"))
+
+
+def test_advice_names_broken_limits_and_open_alerts(spark):
+    got = {r.component_id: r.recommendations for r in reports.advice(_fleet(spark)).collect()}
+    assert got == {
+        "B1": ["open alerts: 2 heat since 2026-11-30 01:00:00", "temperature 43.5 above 40.0 since 2026-11-30 02:00:00"],
+        "G1": ["oil_pressure 30.0 below 35.0 since 2026-11-30 00:00:00"],
+    }
+
+
+def test_every_component_has_a_recommendation_row(spark):
+    risk = {(r.component_type, r.component_id) for r in reports.component_risk(spark, _folder()).collect()}
     got = reports.recommendations(spark, _folder()).collect()
-    assert len(got) == len(risk)
-    for g in got:
-        k = (g.component_type, g.component_id)
-        assert g.recommendations == _expected_recommendations(risk[k], trend.get(k, 0.0)), k
+    assert len(got) == len(risk) and {(r.component_type, r.component_id) for r in got} == risk
+    assert any(r.recommendations for r in got) and all(r.recommendations is not None for r in got)
 
 
 def test_insight_lines_follow_metrics(spark):
-    m = {r.component_type: r for r in reports.system_metrics(spark, _folder()).collect()}["all"]
+    m = {r.component_type: r for r in reports.system_metrics(spark, _folder()).collect()}
     worst = reports.worst_component(spark, _folder()).first()
-    declining = sum(r.declining for r in predictions.declining_components(spark, _folder()).collect())
-    lines = [r.line for r in reports.system_insights(spark, _folder()).orderBy("position").collect()]
-    want = [f"overall_health:{m.avg_system_health}",
-            "all_components_safe" if m.components_at_risk == 0 else f"components_need_attention:{m.components_at_risk}"]
-    if worst.named:
-        want.append(f"highest_risk:{worst.component_type}/{worst.component_id}:{worst.risk_level}")
-    h = m.avg_system_health
-    want.append("peak_efficiency" if h > 85 else "performance_satisfactory" if h > 70 else "performance_needs_improvement")
-    if m.components_at_risk > 0:
-        want += ["prioritise_high_risk_components", "prepare_contingency_plans"]
-    if declining:
-        want.append(f"investigate_declining_components:{declining}")
-    want += ["continue_predictive_maintenance", "calibrate_monitoring_equipment", "document_maintenance"]
-    assert lines == want
+    lines = {(r.kind, r.subject): r.line for r in reports.system_insights(spark, _folder()).collect()}
+    for name, r in m.items():
+        assert lines["health", name] == (
+            f"mean health {r.avg_system_health} with {r.components_at_risk} of {r.total_components} at risk")
+    assert lines["worst", f"{worst.component_type}/{worst.component_id}"] == f"risk {worst.risk_score} {worst.risk_level}"
 
 
 def test_report_sections_equal_the_jobs(spark):
