@@ -15,3 +15,15 @@ def numeric_json_map(text: Column | str) -> Column:
     as_map = F.try_variant_get(F.try_parse_json(c), "$", "map<string,variant>")
     numeric = F.map_filter(as_map, lambda k, v: F.schema_of_variant(v).rlike(NUMERIC_VARIANT))
     return F.transform_values(numeric, lambda k, v: F.try_variant_get(v, "$", "double"))
+
+
+def json_string_array(text: Column | str) -> Column:
+    """The elements of a JSON array as strings; null for anything that is not exactly one JSON array.
+
+    Parsers stop after the first value. What follows it would have to be valid inside both an
+    array and an object to go unnoticed here, and nothing but white space is.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(alone, F.try_variant_get(member, "$.v", "array<string>"))

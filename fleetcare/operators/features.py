@@ -73,6 +73,9 @@ def type_feature_columns(eq: EquipmentType) -> dict:
     return {"battery": battery_columns, "solar_panel": solar_columns, "generator": generator_columns}[eq.name]()
 
 
+#: Readings, the current one included, that the models' rolling features look at.
+ROLLING_ROWS = 6
+
 #: Type features that enter the model feature table.
 MODEL_TYPE_FEATURES = {
     "battery": ("power", "soc_change"),
@@ -141,7 +144,7 @@ def feature_table(
     clipped = apply_cleaning_stats(kept, cols, stats, clip)
     timed = add_time_features(clipped)
     lags = ["soc"] if eq.name == "battery" else []
-    rolled = add_row_window_features(timed, [eq.id_col], rolling=eq.rolling, k=6, lags=lags, unit=unit)
+    rolled = add_row_window_features(timed, [eq.id_col], rolling=eq.rolling, k=ROLLING_ROWS, lags=lags, unit=unit)
     typed = rolled.withColumns(type_feature_columns(eq))
     if eq.name == "battery":
         typed = typed.withColumn("soc_change", F.coalesce(F.col("soc") - F.col("prev_soc"), F.lit(0.0)))

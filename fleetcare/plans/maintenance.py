@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetcare.functions.json import json_string_array
 from fleetcare.functions.time import whole_days_between
 from fleetcare.functions.types import canonical_type
 from fleetcare.operators.asof import asof_join
@@ -170,7 +171,7 @@ def maintenance_patterns(spark: SparkSession, folder: str, as_of: str = AS_OF, d
 def required_parts_unnest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per part of each scheduled order's JSON parts list (bad or empty lists give none)."""
     m = _schedule(spark, folder).filter(F.col("status") == "scheduled")
-    parts = F.from_json(F.col("required_parts"), "array<string>")
+    parts = json_string_array("required_parts")
     return m.select(
         "id", canonical_type("component_type").alias("component_type"), "scheduled_date", "task_description",
         F.posexplode(parts).alias("pos", "part"),

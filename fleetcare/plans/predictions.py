@@ -321,20 +321,6 @@ FROM t WHERE health_trend < -1 GROUP BY 1
 """
 
 
-def dedupe_log(log: DataFrame) -> DataFrame:
-    """One row per prediction id with the number of copies and the parsed numeric feature map."""
-    cols = ["id", "timestamp", "component_type", "component_id", "predicted_health", "predicted_rul",
-            "confidence_score", "model_version"]
-    has_features = "features" in log.columns
-    extra = "features" if has_features else "feature_values"
-    copies = F.count(F.lit(1))
-    agg = log.groupBy("id").agg(
-        F.min_by(F.struct(*cols[1:], extra), F.struct(*cols[1:])).alias("_r"), copies.alias("n_copies")
-    )
-    feats = F.col("_r.features") if has_features else numeric_json_map(F.col("_r.feature_values"))
-    return agg.select("id", *[F.col(f"_r.{c}").alias(c) for c in cols[1:]], feats.alias("features"), "n_copies")
-
-
 def prediction_features_long(spark: SparkSession, folder: str) -> DataFrame:
     """One row per (prediction id, numeric feature) of the logged JSON feature values."""
     p = tables(spark, folder).ml_predictions.select("id", *KEY, "timestamp", "feature_values")

@@ -163,3 +163,14 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def latest_version(spark: SparkSession, root: str, below: int | None = None) -> str | None:
+    """Newest committed version folder (``v0000000`` on) under ``root``; only those before ``below`` when given."""
+    versions = sorted(
+        (int(n[1:]) for n in child_names(spark, root) if n.startswith("v") and n[1:].isdigit()), reverse=True
+    )
+    for b in versions:
+        if (below is None or b < below) and committed(spark, f"{root}/v{b:07d}"):
+            return f"{root}/v{b:07d}"
+    return None

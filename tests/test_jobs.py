@@ -1,12 +1,16 @@
 """Write jobs rerun safely, refresh exactly, and keep their laws; models reach the accuracy floor."""
 
+import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from fleetcare.functions.json import json_string_array
 from fleetcare.plans import jobs, models
-from fleetcare.registry import GENERATOR
+from fleetcare.registry import BATTERY, GENERATOR
+from fleetcare.sources.schemas import SCHEMAS
 
 
 def _folder():
@@ -45,13 +49,62 @@ def test_daily_summary_refresh_equals_rebuild(spark):
     assert full == refreshed
 
 
-def test_dedupe_log_is_idempotent(spark):
+def test_repaired_log_can_be_repaired_again(spark):
     out = tempfile.mkdtemp(prefix="plog-", dir="/tmp")
-    first = jobs.dedupe_prediction_log(spark, _folder(), out=out)
-    assert first.groupBy("id").count().filter("count > 1").count() == 0
-    again = jobs.dedupe_log(first)
-    assert again.filter(F.col("n_copies") != 1).count() == 0
-    assert again.count() == first.count()
+    rows = lambda df: {r.id: r.asDict() for r in df.collect()}
+    first = rows(jobs.dedupe_prediction_log(spark, _folder(), out=out))
+    assert len(first) == models.tables(spark, _folder()).ml_predictions.select("id").distinct().count()
+    again = rows(jobs.dedupe_prediction_log(spark, out, out=out))  # in place
+    assert again == {i: r | {"n_copies": 1} for i, r in first.items()}
+    assert rows(jobs.dedupe_prediction_log(spark, out, out=out)) == again
+
+
+def _sensor_folder(spark, battery):
+    """Sensor tables with the given (id, battery, time, state of charge) and no other reading."""
+    folder = tempfile.mkdtemp(prefix="sensors-", dir="/tmp")
+    for name in ("battery_data", "solar_panel_data", "generator_data"):
+        schema = SCHEMAS[name]
+        rows = [] if name != "battery_data" else [
+            [{"id": i, "battery_id": b, "timestamp": ts, "soc": Decimal(soc)}.get(f.name, 1 if f.name == "cycle_count" else None if
+             f.name in ("created_at", "charge_status") else Decimal(1)) for f in schema] for i, b, ts, soc in battery]
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_latest_state_takes_later_readings_only(spark):
+    day = lambda d: dt.datetime(2026, 11, d)
+    out = tempfile.mkdtemp(prefix="latest-state-", dir="/tmp")
+    first = _sensor_folder(spark, [(1, "B1", day(3), 10), (2, "B2", day(1), 20)])
+    state = jobs.upsert_latest_readings(spark, first, out=out)
+    assert {(r.component_id, r.reading_id) for r in state.collect()} == {("B1", 1), ("B2", 2)}
+    # reading 3 comes late, 4 is new; the first two are not read again
+    more = _sensor_folder(spark, [(3, "B1", day(2), 30), (4, "B2", day(2), 40)])
+    state = jobs.upsert_latest_readings(spark, more, out=out)
+    assert {(r.component_id, r.reading_id) for r in state.collect()} == {("B1", 1), ("B2", 4)}
+
+
+def test_emptied_day_leaves_the_summary_and_types_may_have_no_reading(spark):
+    day = lambda d: dt.datetime(2026, 11, d)
+    out = tempfile.mkdtemp(prefix="summary-", dir="/tmp")
+    both = _sensor_folder(spark, [(1, "B1", day(1), 10), (2, "B1", day(2), 20)])
+    one = _sensor_folder(spark, [(1, "B1", day(1), 10)])
+    assert jobs.materialize_daily_summary(spark, both, out=out).count() == 2
+    left = jobs.materialize_daily_summary(spark, one, out=out, refresh_dates=["2026-11-02"]).collect()
+    assert [(r.day, r.readings) for r in left] == [(day(1).date(), 1)]
+    assert jobs.ingest_sensor_readings(spark, both, out=out + "-ingest").count() == 2
+
+
+def test_newest_row_with_largest_id_is_scored(spark):
+    at = dt.datetime(2026, 11, 30)
+    folder = _sensor_folder(spark, [(1, "B1", at, 10), (2, "B1", at, 90), (3, "B1", at - dt.timedelta(hours=1), 50)])
+    rows = models.scoring_rows(models.tables(spark, folder).battery_data, BATTERY).collect()
+    assert [(r.id, r.soc_change) for r in rows] == [(2, rows[0].soc - 50)]
+
+
+def test_parts_need_a_valid_array(spark):
+    texts = ['["a", "b"]', "['a']", '["a"] junk', '["a"]]', '["a"]}', '["a"], "b": 1', '{"a": 1}', "[]", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    assert {r.i: r.p for r in df.select("i", json_string_array("t").alias("p")).collect() if r.p} == {0: ["a", "b"]}
 
 
 def test_generator_model_reaches_floor_and_laws(spark):
