@@ -14,9 +14,11 @@ import os
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
@@ -28,8 +30,8 @@ from fleetcare.llm.common import whole_text
 END = 0
 #: Documents whose ids the dictionary is trained on, and its size.
 SAMPLE_DOCS, DICT_BYTES = 1000, 64 * 1024
-#: Pieces a task remembers, and documents it encodes at a time.
-KNOWN_PIECES, DOCS = 400_000, 200
+#: Pieces a Python worker remembers before it starts anew, and documents it encodes at a time.
+KNOWN_PIECES, DOCS = 600_000, 500
 _INDEX = "file string, place long, doc_id long, offset long, length long, n_tokens long"
 
 
@@ -50,7 +52,7 @@ class PieceEncoder:
         self.opens = np.zeros(max(vocab.values()) + 1, bool)
         self.opens[[i for t, i in vocab.items() if t.startswith("Ġ")]] = True
         self.width = np.uint16 if len(self.opens) <= 1 << 16 else np.uint32
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes | None] = {}
         self.marks = {m: self._whole(m) for m in ",."}
 
     def _whole(self, text: str) -> bytes:
@@ -77,23 +79,29 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The serialised ids of each text."""
-        parts = [t.split(" ") for t in texts]
         # the first piece has no space before it
-        rest = [p[1:] for p in parts]
-        fresh = self._learn(list({x for p in rest for x in p if x not in self.known}))
-        if len(self.known) < KNOWN_PIECES:
-            self.known |= fresh
-            get = self.known.__getitem__
-        else:
-            both = self.known
-            get = lambda x: fresh[x] if x in fresh else both[x]
-        out = []
-        for text, first, more in zip(texts, parts, rest):
-            try:
-                out.append((self._whole(first[0]) if first[0] else b"") + b"".join(map(get, more)))
-            except KeyError:
-                out.append(self._whole(text))
-        return out
+        parted = [t.partition(" ") for t in texts]
+        lists = pc.split_pattern(pa.array([rest if gap else None for _, gap, rest in parted], pa.large_string()), " ")
+        pieces = lists.flatten().dictionary_encode()
+        words = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self.known) > KNOWN_PIECES:
+            self.known = {}
+        fresh = [w for w in words if w not in self.known]
+        # None marks pieces that can't be encoded on their own
+        self.known |= dict.fromkeys(fresh) | self._learn(fresh)
+        ids = pa.array([self.known[w] for w in words], pa.large_binary()).take(pieces.indices)
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_pylist()])
+        odd = np.concatenate([[0], np.cumsum(ids.is_null().to_numpy(zero_copy_only=False))])[ends]
+        data = memoryview(ids.buffers()[2] or b"")
+        at = np.frombuffer(ids.buffers()[1], np.int64)[ends].tolist() if len(ids) else [0] * len(ends)
+        return [self._whole(text) if odd[i] < odd[i + 1] else (self._whole(first) if first else b"") + data[at[i]:at[i + 1]]
+                for i, (text, (first, _, _)) in enumerate(zip(texts, parted))]
+
+
+@lru_cache(maxsize=1)
+def piece_encoder(spec: str) -> PieceEncoder:
+    """One encoder for all tasks of a Python worker, so that pieces are learnt once for them all."""
+    return PieceEncoder(spec)
 
 
 def _encoded(batches: Iterable[pa.RecordBatch], encoder: PieceEncoder) -> Iterator[tuple[list, list[bytes]]]:
@@ -106,7 +114,7 @@ def _encoded(batches: Iterable[pa.RecordBatch], encoder: PieceEncoder) -> Iterat
 
 def _writer(spec: str, dictionary: bytes, folder: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = PieceEncoder(spec), TaskContext.get()
+        encoder, task = piece_encoder(spec), TaskContext.get()
         packer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary))
         store, root = fs.FileSystem.from_uri(folder)
         # each attempt has a file of its own; the index names those of the attempts that count
@@ -135,7 +143,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str) -> None:
     """
     with open(tokenizer, encoding="utf-8") as f:
         spec = f.read()
-    encoder = PieceEncoder(spec)
+    encoder = piece_encoder(spec)
     texts = docs.select("doc_id", whole_text().alias("text"))
     sample = texts.orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCS).select(F.substring("text", 1, 20_000)).toPandas().iloc[:, 0]
     serial = encoder.encode(sample.tolist())
