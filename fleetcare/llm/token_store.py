@@ -30,8 +30,8 @@ from fleetcare.llm.common import whole_text
 END = 0
 #: Documents whose ids the dictionary is trained on, and its size.
 SAMPLE_DOCS, DICT_BYTES = 1000, 64 * 1024
-#: Pieces a Python worker remembers before it starts anew, and documents it encodes at a time.
-KNOWN_PIECES, DOCS = 600_000, 500
+#: Pieces a Python worker remembers before it starts anew, and documents it handles at a time.
+KNOWN_PIECES, DOCS = 500_000, 500
 _INDEX = "file string, place long, doc_id long, offset long, length long, n_tokens long"
 
 
@@ -162,7 +162,7 @@ def _reader(folder: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Rec
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         unpack, files = None, {}
-        for b in batches:
+        for b in (b.slice(i, DOCS) for b in batches for i in range(0, b.num_rows, DOCS)):
             payload = []
             for file, offset, length, digest, width in zip(*(b.column(c).to_pylist() for c in ("file", "offset", "length", "dictionary", "width"))):
                 if unpack is None:
@@ -200,9 +200,10 @@ def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per document of a store, from its files: doc_id, start (ids before it), n_tokens, ids_crc32."""
-    docs = read_tokens(spark, folder).mapInArrow(_digests, "place long, doc_id long, n_tokens long, ids_crc32 long")
+    index, read = spark.read.parquet(f"{folder}/index"), _reader(folder)
+    docs = index.mapInArrow(lambda batches: _digests(read(batches)), "place long, doc_id long, n_tokens long, ids_crc32 long")
     docs = docs.withColumn("part", F.shiftright("place", 33))
-    sums = spark.read.parquet(f"{folder}/index").groupBy(F.shiftright("place", 33).alias("part")).agg(F.sum("n_tokens").alias("n"))
+    sums = index.groupBy(F.shiftright("place", 33).alias("part")).agg(F.sum("n_tokens").alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     shifts = sums.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shift"))
     inside = Window.partitionBy("part").orderBy("place")
