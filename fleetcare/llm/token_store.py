@@ -31,7 +31,7 @@ END = 0
 #: Documents whose ids the dictionary is trained on, and its size.
 SAMPLE_DOCS, DICT_BYTES = 1000, 64 * 1024
 #: Pieces a Python worker remembers before it starts anew, and documents it handles at a time.
-KNOWN_PIECES, DOCS = 500_000, 500
+KNOWN_PIECES, DOCS = 1_000_000, 500
 _INDEX = "file string, place long, doc_id long, offset long, length long, n_tokens long"
 
 
@@ -145,7 +145,8 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str) -> None:
         spec = f.read()
     encoder = piece_encoder(spec)
     texts = docs.select("doc_id", whole_text().alias("text"))
-    sample = texts.orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCS).select(F.substring("text", 1, 20_000)).toPandas().iloc[:, 0]
+    share = min(1.0, 2 * SAMPLE_DOCS / max(1, docs.count()))
+    sample = texts.select(F.substring("text", 1, 20_000)).sample(share, 0).limit(SAMPLE_DOCS).toPandas().iloc[:, 0]
     serial = encoder.encode(sample.tolist())
     dictionary = zstandard.train_dictionary(DICT_BYTES, serial).as_bytes() if sum(map(len, serial)) > 20 * DICT_BYTES else b""
     store, root = fs.FileSystem.from_uri(folder)
