@@ -169,6 +169,10 @@ def held_out() -> Column:
     return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2, F.lit(False))
 
 
+def lettered() -> Column:
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame) -> DataFrame:
     """``docs`` with held_out, lang_pred and score; the lang column trains the network and predicts nothing.
 
@@ -176,19 +180,27 @@ def identify(docs: DataFrame) -> DataFrame:
     score that mean. It is ``und``, with score 0, for null texts, texts without a letter, and all
     texts if nothing is labelled.
     """
-    net = fit(docs.filter(~held_out()))
+    return _identified(docs, fit(docs.filter(~held_out())))
+
+
+def _identified(docs: DataFrame, net: Network | None) -> DataFrame:
     names = [c for c in docs.columns if c not in ("lang_pred", "score", "held_out")]
     docs = docs.select(*names)
     if net is None:
         return docs.select("*", held_out().alias("held_out"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema) + ", lang_pred string, score double"
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return docs.mapInArrow(_predict(net), schema).select(
         *names, held_out().alias("held_out"),
-        F.when(lettered, F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
-        F.when(lettered, F.col("score")).otherwise(0.0).alias("score"))
+        F.when(lettered(), F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
+        F.when(lettered(), F.col("score")).otherwise(0.0).alias("score"))
 
 
 def known_language(docs: DataFrame) -> DataFrame:
-    """The documents in a language that the network knows; those without a letter go."""
-    return identify(docs).filter(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    """The documents in a language that the network knows; those without a letter go.
+
+    Where no label could train a network, no language is known to be wrong: all documents with a letter stay.
+    """
+    net = fit(docs.filter(~held_out()))
+    if net is None:
+        return docs.filter(lettered())
+    return _identified(docs, net).filter(F.col("lang_pred") != UNKNOWN).select(*docs.columns)

@@ -9,7 +9,9 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleetcare.llm import content_sort, decontaminate, language, licenses, mixing, near_copies, passages, repeats, sharding, token_store
 from fleetcare.session import work_dir
 
@@ -142,6 +144,13 @@ def test_language_of_held_out_documents(docs, rows):
     assert all(every[i].lang_pred == "und" and every[i].score == 0 for i in (200, 201, 202))
 
 
+def test_unlabelled_corpus_keeps_texts_with_letters(spark, docs, rows):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    got = corpus_pipeline.known_language(spark, unlabelled, "")
+    assert got.columns == docs.columns
+    assert sorted(r.text for r in got.collect()) == sorted(t for _, t, *_ in rows if re.search(r"[^\W\d_]", t or ""))
+
+
 def test_near_groups_equal_all_pairs(docs, rows):
     sets, label = [], list(range(len(rows)))
     for _, t, *_ in rows:
