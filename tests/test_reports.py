@@ -47,6 +47,16 @@ def test_advice_names_broken_limits_and_open_alerts(spark):
     }
 
 
+def test_old_faults_keep_their_start_and_silent_components_their_finding(spark):
+    t = _fleet(spark)
+    long_ago = [(8, "B3", dt.datetime(2026, 7, 1), 50.0, 30.0, 0.01), (9, "B3", dt.datetime(2026, 8, 1), 50.0, 44.0, 0.01),
+                (10, "B3", dt.datetime(2026, 11, 30), 50.0, 45.0, 0.01), (11, "B4", dt.datetime(2026, 9, 1), 20.0, 30.0, 0.01)]
+    t.battery_data = t.battery_data.unionByName(spark.createDataFrame(long_ago, t.battery_data.schema))
+    got = {(r.component_id, r.measurement): (r.value, r.since) for r in reports.limit_breaches(t).collect()}
+    assert got["B3", "temperature"] == (45.0, dt.datetime(2026, 8, 1))
+    assert got["B4", "soc"] == (20.0, dt.datetime(2026, 9, 1))
+
+
 def test_every_component_has_a_recommendation_row(spark):
     risk = {(r.component_type, r.component_id) for r in reports.component_risk(spark, _folder()).collect()}
     got = reports.recommendations(spark, _folder()).collect()
