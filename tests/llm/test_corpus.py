@@ -123,6 +123,17 @@ def test_notice_with_a_missing_word_counts(spark):
     assert (got.n_base, got.base_labels, got.labels) == (0, "", "mit") and 0.6 <= got.score < 1
 
 
+def test_notice_has_to_name_its_license(spark):
+    texts = ["This work is licensed under a BSD license", "This work is licensed under a Creative Commons license",
+             "This work is licensed under a free and open Creative Commons Attribution 4.0 license",
+             "This Source Code Form is subject to the terms of Mozilla's license",
+             "This Source Code Form is subject to the terms of the public license of its authors",
+             *[t for t, _ in licenses.NOTICES], " ".join(reversed(licenses.NOTICES[3][0].split()))]
+    got = licenses.license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == ["", "cc", "cc", "mpl", "", *[x for _, x in licenses.NOTICES], ""]
+    assert all((r.score == 0) == (r.labels == "") for r in got)
+
+
 def test_leaks_with_edits(spark):
     rng = random.Random(1)
     item, other = sentence(rng, 40), sentence(rng, 40)
