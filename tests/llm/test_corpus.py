@@ -201,6 +201,22 @@ def test_passages(docs):
     assert {3, 50, 90, *range(20, 26), 5} - got <= {5} and not got & {0, 1, 2, 4, 6, 200, 201, 204}
 
 
+def test_edited_passages_are_found_however_many_share_them(spark):
+    rng, texts, parts = random.Random(3), [], []
+    for copies in [2] * 60 + [100]:
+        passage = sentence(rng, 55).split()
+        for _ in range(copies):
+            own = passage[:]
+            own[rng.randrange(55)] = "edited" + sentence(rng, 1)
+            parts.append({tuple(own[i:i + 5]) for i in range(51)})
+            texts.append(" ".join([sentence(rng, 60), *own, sentence(rng, 60)]))
+    shared = {i for i, x in enumerate(parts) if any(len(x & y) >= 37 for j, y in enumerate(parts) if i != j)}
+    lone = sentence(rng, 30)
+    texts.append(f"{lone} {sentence(rng, 5)} {lone} {sentence(rng, 60)}")  # what is repeated is shorter than a passage
+    got = {r.doc_id for r in passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert len(got & shared) >= 0.98 * len(shared) and len(texts) - 1 not in got
+
+
 def test_empty_tables(spark, empty):
     bench = spark.createDataFrame([(1, "some passage of a benchmark")], "item_id long, text string")
     for out in (mixing.mixed_words(empty), content_sort.exact_groups(empty), sharding.shard(empty), licenses.license_scan(empty), decontaminate.leaks(empty, bench),
