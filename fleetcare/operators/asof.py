@@ -1,7 +1,7 @@
-"""As-of join: attach to each event the latest fact of the same key known at its time.
+"""As-of joins: attach to each event the facts of the same key next to it in time.
 
 Both sides are unioned and ordered per key by (time, side, id); each event takes the
-nearest preceding fact. Facts sort before events at equal time (so a fact stamped exactly
+nearest fact on either side. Facts sort before events at equal time (so a fact stamped exactly
 at the event time counts) and later ids win among facts of one time. The carry runs
 through :func:`fleetcare.operators.history.neighbours`, so a hot key is split by time
 bucket instead of landing in one task, and nothing is quadratic (no range join).
@@ -18,21 +18,15 @@ from pyspark.sql import functions as F
 from fleetcare.operators.history import neighbours
 
 
-def asof_join(
-    events: DataFrame,
-    facts: DataFrame,
-    keys: Sequence[str],
-    event_time: str,
-    fact_time: str,
-    fact_cols: Sequence[str],
-    event_id: str = "id",
-    fact_id: str = "id",
-    unit: str = "auto",
-    prefix: str = "",
+def surrounding(
+    events: DataFrame, facts: DataFrame, keys: Sequence[str], event_time: str, fact_time: str, fact_cols: Sequence[str],
+    event_id: str = "id", fact_id: str = "id", unit: str = "auto",
 ) -> DataFrame:
-    """Left as-of join: every event row with ``fact_cols`` of the newest fact at or before its time.
+    """Every event row with the facts of its key next to it in time, as structs of ``fact_cols``.
 
-    Facts with a null key never match; events with a null key get nulls.
+    ``before`` is the newest fact at or before the event (ties: largest id), ``after`` the first
+    later one (ties: smallest id); null where there is none. Facts with a null key never match,
+    events with a null key get nulls. How far away a fact may lie is a filter on the structs.
     """
     ev_cols = events.columns
     fact_struct = F.struct(*[F.col(c).alias(c) for c in fact_cols])
@@ -46,9 +40,15 @@ def asof_join(
         F.struct(*[F.col(c) for c in ev_cols]).alias("_ev"),
     )
     f = f.withColumn("_ev", F.lit(None).cast(e.schema["_ev"].dataType))
-    u = f.unionByName(e)
-    n = neighbours(u, list(keys), ["_t", "_side", "_oid"], {"fact": F.col("_fact")}, ts="_t", unit=unit)
+    n = neighbours(f.unionByName(e), list(keys), ["_t", "_side", "_oid"], {"fact": F.col("_fact")}, ts="_t", unit=unit)
     return n.filter(F.col("_side") == 1).select(
-        *[F.col(f"_ev.{c}").alias(c) for c in ev_cols],
-        *[F.col("prev_fact")[c].alias(prefix + c) for c in fact_cols],
-    )
+        *[F.col(f"_ev.{c}").alias(c) for c in ev_cols], F.col("prev_fact").alias("before"), F.col("next_fact").alias("after"))
+
+
+def asof_join(
+    events: DataFrame, facts: DataFrame, keys: Sequence[str], event_time: str, fact_time: str, fact_cols: Sequence[str],
+    event_id: str = "id", fact_id: str = "id", unit: str = "auto", prefix: str = "",
+) -> DataFrame:
+    """Left as-of join: every event row with ``fact_cols`` of the newest fact at or before its time."""
+    near = surrounding(events, facts, keys, event_time, fact_time, fact_cols, event_id, fact_id, unit)
+    return near.select(*events.columns, *[F.col("before")[c].alias(prefix + c) for c in fact_cols])

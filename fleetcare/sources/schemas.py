@@ -51,6 +51,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("id", _L), ("timestamp", _TS), ("component_type", _S), ("component_id", _S), ("severity", _S),
         ("alert_type", _S), ("message", _S), ("acknowledged", _B), ("resolved", _B), ("created_at", _TS),
     ),
+    "alert_actions": _schema(("id", _L), ("timestamp", _TS), ("alert_id", _L), ("action", _S), ("actor", _S)),
     "maintenance_schedule": _schema(
         ("id", _L), ("component_type", _S), ("component_id", _S), ("scheduled_date", _TS), ("priority", _S),
         ("task_description", _S), ("estimated_duration", _dec(6, 2)), ("required_parts", _S), ("status", _S),

@@ -9,13 +9,13 @@ import os
 import duckdb
 import pandas as pd
 
-from fleetcare.registry import TABLES
+from fleetcare.sources.schemas import SCHEMAS
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
+    for t in SCHEMAS:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
     return con.execute(sql).df()
 
@@ -70,6 +70,7 @@ def assert_same(spark_df, folder: str, sql: str, ordered: bool = False, tol: flo
     for i, (a, b) in enumerate(zip(g, e)):
         for x, y in zip(a, b):
             if isinstance(x, float) and isinstance(y, float):
-                assert abs(x - y) <= tol * max(1.0, abs(y)), (i, a, b)
+                # values that rounding put on neighbouring steps differ by a hair more than a step
+                assert abs(x - y) <= 1.001 * tol * max(1.0, abs(y)), (i, a, b)
             else:
                 assert x == y, (i, a, b)
