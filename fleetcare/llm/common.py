@@ -49,3 +49,18 @@ def gapless_index(df: DataFrame, group: str, order: Column, name: str, rows: int
     return (df.withColumn("_inside", inside).join(shifts, [group, "_block"])
             .withColumn(name, (F.col("_shift") + F.col("_inside")).cast("long"))
             .drop("_block", "_inside", "_shift"))
+
+
+def places(df: DataFrame, group: str, order: list[str], name: str) -> DataFrame:
+    """``df`` with each row's place in its group, from 0, by ``order`` (nulls first), whatever the size of the group.
+
+    Rows are dealt out by ranges of group and order, numbered in each range and shifted by the
+    group's rows in the ranges before.
+    """
+    dealt = stored(df.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id()))
+    before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = dealt.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        group, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_shift"))
+    inside = F.row_number().over(Window.partitionBy(group, "_range").orderBy(*order)) - 1
+    return dealt.withColumn("_inside", inside).join(shifts, [group, "_range"]).withColumn(
+        name, F.col("_shift") + F.col("_inside")).drop("_range", "_inside", "_shift")

@@ -104,7 +104,18 @@ class Words:
 
 def words(block: Block, kind: np.ndarray, powers: Powers) -> Words:
     """Runs of the bytes that ``kind`` marks; no word crosses documents."""
-    inside = kind[block.data]
+    return runs(block, kind[block.data], powers)
+
+
+def latin_letters(data: np.ndarray) -> np.ndarray:
+    """Marks the bytes of a-z and of U+00C0 to U+00FF (0xC3 and the byte after it) in lower-cased text."""
+    inside = (data >= 97) & (data <= 122) | (data == 0xC3)
+    inside[1:] |= data[:-1] == 0xC3
+    return inside
+
+
+def runs(block: Block, inside: np.ndarray, powers: Powers) -> Words:
+    """Runs of marked bytes as words; no word crosses documents."""
     full = block.ends > block.starts
     before = np.zeros(len(inside), bool)
     before[1:] = inside[:-1]
@@ -133,6 +144,13 @@ def hashed_words(text: str, kind: np.ndarray = ALPHANUMERIC) -> np.ndarray:
     return words(next(blocks([batch])), kind, Powers()).hashes
 
 
+def cut_out(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The given byte spans as strings."""
+    at = np.concatenate([[0], np.cumsum(ends - starts)])
+    inside = np.arange(at[-1]) + np.repeat(starts - at[:-1], ends - starts)
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(at), pa.py_buffer(np.ascontiguousarray(data[inside])))
+
+
 def signed(x: np.ndarray) -> np.ndarray:
     """63 bits of unsigned hashes, as Spark's long."""
     return (x >> np.uint64(1)).astype(np.int64)
