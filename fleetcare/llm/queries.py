@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetcare.llm import content_sort, decontaminate, language, licenses, mixing, passages, repeats, sharding, token_store
+from fleetcare.llm import content_sort, decontaminate, language, licenses, mixing, passages, repeats, sharding, token_store, word_bpe
 from fleetcare.llm import near_copies as near
 from fleetcare.llm.common import benchmark, documents
 from fleetcare.session import work_dir
@@ -62,3 +62,8 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that documents repeat word for word or nearly so."""
     return passages.repeated_passages(documents(spark, folder))
+
+
+def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents with a tokenizer that works word by word, decode the ids again, and digest both."""
+    return word_bpe.round_trip_digests(documents(spark, folder), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

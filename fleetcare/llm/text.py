@@ -40,8 +40,8 @@ class Block:
         return self.batch.slice(self.first, len(self.starts))
 
 
-def blocks(batches: Iterable[pa.RecordBatch], text: str = "text", lower: bool = True) -> Iterator[Block]:
-    """The documents of all batches in blocks; a null text has no bytes."""
+def blocks(batches: Iterable[pa.RecordBatch], text: str = "text", lower: bool = True, size: int = BLOCK_BYTES) -> Iterator[Block]:
+    """The documents of all batches in blocks of about ``size`` bytes; a null text has no bytes."""
     for batch in batches:
         col = batch.column(text)
         wide = pa.types.is_large_string(col.type) or pa.types.is_large_binary(col.type)
@@ -50,7 +50,7 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str = "text", lower: bool =
         data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
         i = 0
         while i < len(col):
-            j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + BLOCK_BYTES, "right")) - 1)
+            j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + size, "right")) - 1)
             part = data[bounds[i]:bounds[j]]
             yield Block(batch, i, LOWER[part] if lower else part, bounds[i:j] - bounds[i], bounds[i + 1:j + 1] - bounds[i])
             i = j
