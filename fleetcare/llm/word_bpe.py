@@ -21,7 +21,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetcare.llm.common import whole_text
+from fleetcare.llm.common import stored, whole_text
 from fleetcare.llm.text import LOWER, NOT_SPACE, Block, Powers, blocks, cut_out, mixed, running_sums, span_hashes
 from fleetcare.llm.token_store import new_store
 from fleetcare.llm.transducer import Transducer, compile_words
@@ -160,8 +160,16 @@ def frequent_words(docs: DataFrame, spec: str) -> list[str]:
             often = (n >= LEAST) & (ends[first] - starts[first] <= LEXICON_BYTES)
             first = first[often]
             yield pa.RecordBatch.from_arrays([cut_out(data, starts[first], ends[first]).cast(pa.string()), pa.array(n[often])], names=["word", "n"])
-    counts = docs.select(whole_text().alias("text")).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counts.orderBy(F.col("n").desc(), "word").limit(LEXICON_WORDS).collect()]
+    words = docs.select(whole_text().alias("text")).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    # steps of frequency (sixteen to a doubling) tell from where on few enough words are left, so that only those are sent
+    words = stored(words.withColumn("step", F.floor(F.log2("n") * 16)))
+    left, least = LEXICON_WORDS, None
+    for r in sorted(words.groupBy("step").count().collect(), reverse=True):
+        left -= r["count"]
+        if left < 0:
+            break
+        least = r.step
+    return [] if least is None else [r.word for r in words.filter(F.col("step") >= least).select("word").collect()]
 
 
 def share_lexicon(docs: DataFrame, spec: str) -> str:
