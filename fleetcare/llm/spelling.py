@@ -3,7 +3,7 @@
 Letters are dealt to a few symbols, so that words shrink to short strings over a small alphabet,
 whose one-edit neighbourhoods are small as well. Joining the neighbours with the vocabulary's
 reduced words finds every pair of words one edit apart, and some others, which the words
-themselves rule out. The alphabet grows slowly with the vocabulary, so that few words share a
+themselves rule out. Most neighbours are nobody's reduced word and never leave their task. The alphabet grows slowly with the vocabulary, so that few words share a
 reduced form at any size.
 """
 
@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ LETTERS, OCCURRENCES, RATIO = 7, 2, 10
 LONG = 40
 #: Words whose neighbourhoods are made at a time.
 BATCH = 2_000
+#: Size of the table that tells which reduced words there are (16 MB, however many they are).
+PRESENT_BITS = 1 << 27
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 
@@ -81,14 +84,29 @@ def _neighbours(reduced: np.ndarray, length: np.ndarray, sums: np.ndarray, top:
             yield mixed(whole[rows] + (np.uint64(symbol) - here[rows]) * powers[i]), rows
 
 
-def _keyed(letters: dict[int, int], around: bool) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows of key, word, n: the reduced word's hash, or those of its neighbours."""
+def present_keys(reduced: DataFrame) -> np.ndarray:
+    """A bit for the end of each key in ``reduced``: a neighbour whose bit isn't set matches no word and can stay where it is."""
+    bit = F.col("key").bitwiseAND(PRESENT_BITS - 1)
+    bits = reduced.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(key & 63 AS INT))")).alias("bits")).toArrow()
+    table = np.zeros(PRESENT_BITS // 64, np.int64)
+    table[bits.column("at").to_numpy()] = bits.column("bits").to_numpy()
+    return table.view(np.uint64)
+
+
+def _keyed(letters: dict[int, int], present: Broadcast | None = None) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows of key, word, n: the reduced word's hash, or with ``present`` those of its neighbours that may match a word."""
+    def matching(key: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        bit = key & np.uint64(PRESENT_BITS - 1)
+        there = np.flatnonzero(present.value[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1))
+        return key[there], rows[there]
+
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(max(letters, default=0) + 1, np.uint8)
         table[list(letters)] = list(letters.values())
         for b in (b.slice(i, BATCH) for b in batches for i in range(0, b.num_rows, BATCH)):
             reduced, length, sums = _reduced(b.column("word"), table)
-            found = _neighbours(reduced, length, sums, int(table.max())) if around else [(mixed(sums[:, -1]), np.arange(len(length)))]
+            found = [(mixed(sums[:, -1]), np.arange(len(length)))] if present is None else [
+                matching(*x) for x in _neighbours(reduced, length, sums, int(table.max()))]
             keys, at = (np.concatenate(x) for x in zip(*found))
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *(b.column(c).take(pa.array(at)) for c in ("word", "n"))], names=["key", "word", "n"])
     return rows
@@ -108,8 +126,9 @@ def near_words(words: DataFrame, n_words: int) -> DataFrame:
     letters, schema = symbols(words, n_words), "key long, word string, n long"
     other = lambda df: df.select("key", F.col("word").alias("near"), F.col("n").alias("near_n"))
     short, long = words.filter(F.length("word") <= LONG), words.filter(F.length("word") >= LONG)
-    reduced = short.mapInArrow(_keyed(letters, False), schema)
-    pairs = short.mapInArrow(_keyed(letters, True), schema).join(other(reduced), "key").unionByName(
+    reduced = short.mapInArrow(_keyed(letters), schema)
+    present = words.sparkSession.sparkContext.broadcast(present_keys(reduced))
+    pairs = short.mapInArrow(_keyed(letters, present), schema).join(other(reduced), "key").unionByName(
         reduced.join(other(reduced), "key").filter("word < near")).drop("key")
     halves = _halves(long)
     far = halves.join(other(halves), "key").filter(F.greatest(F.length("word"), F.length("near")) > LONG).filter("word < near").drop("key").distinct()
