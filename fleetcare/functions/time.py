@@ -39,17 +39,6 @@ def whole_days_between(start: Column | str, end: Column | str) -> Column:
     return F.floor((epoch_micros(end) - epoch_micros(start)) / F.lit(MICROS_PER_DAY)).cast("int")
 
 
-def as_utc_instant(col: Column | str) -> Column:
-    """The instant whose UTC wall clock equals a zone-less timestamp (session zone not involved)."""
-    return F.timestamp_micros(epoch_micros(col))
-
-
-def wall_clock_of_utc(col: Column | str) -> Column:
-    """Inverse of :func:`as_utc_instant`: the UTC wall clock of an instant, as a zone-less timestamp."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_add("MICROSECOND", F.unix_micros(c), F.lit(EPOCH).cast("timestamp_ntz"))
-
-
 def hour_start(col: Column | str) -> Column:
     """The wall-clock hour a zone-less timestamp falls in, as a zone-less timestamp."""
     c = F.col(col) if isinstance(col, str) else col

@@ -34,14 +34,21 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None) -> None:
-    """Append the rows of ``df`` whose ``key`` is not stored yet (idempotent append)."""
+def append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str], time: str | None = "timestamp") -> None:
+    """Append the rows of ``df`` whose ``key`` is not stored yet (idempotent append).
+
+    Rows of one key have one ``time``, so only the stored rows between the first and the last time
+    of ``df`` are read: of a log that grows with time, its last files. Without ``time`` all are
+    read. Store ``df`` first if it is costly.
+    """
     old = read_if_exists(spark, path)
-    new = df if old is None else df.join(old.select(*key).distinct(), key, "left_anti")
-    w = new.write.mode("append")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    if old is not None and time is None:
+        df = df.join(old.select(*key).distinct(), key, "left_anti")
+    elif old is not None:
+        first, last = df.agg(F.min(time), F.max(time)).first()
+        near = old.filter(F.col(time).isNull() | F.col(time).between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")))
+        df = df.join(near.select(*key).distinct(), key, "left_anti")
+    df.write.mode("append").parquet(path)
 
 
 def _ids(n: int) -> list[int]:
