@@ -172,3 +172,24 @@ def neighbours(
         ],
     )
     return out
+
+
+def mean_ahead(df: DataFrame, part: Sequence[str], value: str, days: int, ts: str = "timestamp", id_col: str = "id", unit: str = "auto") -> DataFrame:
+    """id and ``mean_ahead``: the mean ``value`` of the part's rows later than each row and at most ``days`` later.
+
+    Null where there are none. A part's times and ids may not repeat. Running totals at the end of the
+    span, less those at the row, give the sum in it, however many rows it holds; they are carried from
+    bucket to bucket.
+    """
+    v = F.col(value).cast("double")
+    rows = df.select(*part, id_col, F.col(ts).alias("_t"), F.coalesce(v, F.lit(0.0)).alias("_v"), v.isNotNull().cast("long").alias("_n"), F.lit(-1).alias("_sign"))
+    ends = rows.withColumns({"_t": F.col("_t") + F.make_interval(days=F.lit(days)), "_v": F.lit(0.0), "_n": F.lit(0).cast("long"), "_sign": F.lit(1)})
+    both = add_bucket(rows.unionByName(ends), "_t", resolve_unit(df, part, ts, unit))
+    before = Window.partitionBy(*part).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carry = both.groupBy(*part, BUCKET).agg(F.sum("_v").alias("_v"), F.sum("_n").alias("_n")).select(
+        *part, BUCKET, *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_before{c}") for c in ("_v", "_n")])
+    # a row at the very end of a span belongs to it, so ends come after rows of the same time
+    upto = bucket_window(part, ["_t", "_sign"]).rowsBetween(Window.unboundedPreceding, 0)
+    totals = both.select(*part, BUCKET, id_col, "_sign", *[F.sum(c).over(upto).alias(c) for c in ("_v", "_n")]).join(carry, [*part, BUCKET])
+    span = lambda c: F.sum(F.col("_sign") * (F.col(c) + F.col(f"_before{c}")))
+    return totals.groupBy(id_col).agg(F.try_divide(span("_v"), span("_n")).alias("mean_ahead"))
