@@ -5,6 +5,8 @@ import json
 import os
 from types import SimpleNamespace
 
+from pyspark.sql import functions as F
+
 from fleetcare.plans import maintenance, reports
 
 
@@ -30,20 +32,25 @@ def _fleet(spark):
     generator = [(1, "G1", at(0), 20.0, 80.0, 1.0), (2, "G1", at(5), 30.0, 80.0, 1.0)]
     alerts = [(1, at(1), "battery", "B1", "heat", False), (1, at(1), "battery", "B1", "heat", False),
               (2, at(2), "Battery", "B1", "heat", None), (3, at(2), "battery", "B2", "heat", True)]
+    predictions = [(1, at(1), "battery", "B2", 65.0, 80.0), (2, at(2), "battery", "B1", 95.0, 250.0), (3, at(2), "generator", "G2", 90.0, 5.0)]
     key = "id long, {} string, timestamp timestamp_ntz, {}"
     return SimpleNamespace(
         battery_data=spark.createDataFrame(battery, key.format("battery_id", "soc double, temperature double, internal_resistance double")),
         generator_data=spark.createDataFrame(generator, key.format("generator_id", "oil_pressure double, coolant_temp double, vibration double")),
         solar_panel_data=spark.createDataFrame([], key.format("panel_id", "performance_ratio double")),
+        ml_predictions=spark.createDataFrame(predictions, "id long, timestamp timestamp_ntz, component_type string, component_id string, "
+                                                          "predicted_health double, predicted_rul double").withColumn("confidence_score", F.lit(None).cast("double")),
         alerts=spark.createDataFrame(alerts, "id long, timestamp timestamp_ntz, component_type string, component_id string, "
                                              "alert_type string, resolved boolean"))
 
 
-def test_advice_names_broken_limits_and_open_alerts(spark):
+def test_advice_names_due_maintenance_broken_limits_and_open_alerts(spark):
     got = {r.component_id: r.recommendations for r in reports.advice(_fleet(spark)).collect()}
     assert got == {
         "B1": ["open alerts: 2 heat since 2026-11-30 01:00:00", "temperature 43.5 above 40.0 since 2026-11-30 02:00:00"],
         "G1": ["oil_pressure 30.0 below 35.0 since 2026-11-30 00:00:00"],
+        "B2": ["maintain by 2026-12-04 at priority HIGH with health 65.0 and 80.0 days left"],
+        "G2": ["maintain by 2026-12-02 at priority CRITICAL with health 90.0 and 5.0 days left"],
     }
 
 
