@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import threading
 import time
 
 from pyspark.errors import AnalysisException
@@ -34,6 +35,10 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+#: Streams of one driver append to the same logs; two writes at a time would remove each other's temporary files.
+_APPENDING = threading.Lock()
+
+
 def append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str], time: str | None = "timestamp") -> None:
     """Append the rows of ``df`` whose ``key`` is not stored yet (idempotent append).
 
@@ -41,14 +46,15 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: list[str], ti
     of ``df`` are read: of a log that grows with time, its last files. Without ``time`` all are
     read. Store ``df`` first if it is costly.
     """
-    old = read_if_exists(spark, path)
-    if old is not None and time is None:
-        df = df.join(old.select(*key).distinct(), key, "left_anti")
-    elif old is not None:
-        first, last = df.agg(F.min(time), F.max(time)).first()
-        near = old.filter(F.col(time).isNull() | F.col(time).between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")))
-        df = df.join(near.select(*key).distinct(), key, "left_anti")
-    df.write.mode("append").parquet(path)
+    with _APPENDING:
+        old = read_if_exists(spark, path)
+        if old is not None and time is None:
+            df = df.join(old.select(*key).distinct(), key, "left_anti")
+        elif old is not None:
+            first, last = df.agg(F.min(time), F.max(time)).first()
+            near = old.filter(F.col(time).isNull() | F.col(time).between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")))
+            df = df.join(near.select(*key).distinct(), key, "left_anti")
+        df.write.mode("append").parquet(path)
 
 
 def _ids(n: int) -> list[int]:
@@ -107,9 +113,12 @@ def append_runs(spark: SparkSession, logs: str, runs: list[dict]) -> None:
 
 
 def append_predictions(spark, logs: str, preds: DataFrame) -> None:
-    """Append scored rows to the prediction log (id from the key hash; skips rows already logged)."""
+    """Append scored rows to the prediction log of batch jobs and streams (id from the key hash; skips rows already logged).
+
+    A component has one prediction per time and model version, also if a reading was sent again.
+    """
     key = ["component_type", "component_id", "timestamp", "model_version"]
-    rows = preds.select(
+    rows = preds.dropDuplicates(key).select(
         F.abs(F.xxhash64(*key)).alias("id"), "timestamp", "component_type", "component_id", "predicted_health",
         "predicted_rul", "confidence_score", "model_version", "feature_values",
         F.current_timestamp().cast("timestamp_ntz").alias("created_at"),
@@ -128,21 +137,18 @@ def append_health_history(spark, logs: str, preds: DataFrame) -> None:
     append_new(spark, rows, f"{logs}/health_history", key)
 
 
-def append_alerts(spark, path: str, alerts: DataFrame, key: list[str]) -> None:
-    """Append alert rows with the log's defaults (type health_warning, not acknowledged, not resolved)."""
+def alert_rows(alerts: DataFrame, key: list[str]) -> DataFrame:
+    """Alerts as rows of the log, with its defaults (type health_warning, not acknowledged, not resolved) and an id made of ``key``."""
     cols = set(alerts.columns)
-    rows = alerts.select(
+    given = lambda c, kind, default: (F.coalesce(F.col(c), F.lit(default)) if c in cols else F.lit(default)).cast(kind).alias(c)
+    return alerts.select(
         F.abs(F.xxhash64(*key)).alias("id"), "timestamp", "component_type", "component_id", "severity",
-        (F.coalesce(F.col("alert_type"), F.lit("health_warning")) if "alert_type" in cols
-         else F.lit("health_warning")).alias("alert_type"),
-        (F.col("message") if "message" in cols else F.lit(None).cast("string")).alias("message"),
-        (F.coalesce(F.col("acknowledged"), F.lit(False)) if "acknowledged" in cols else F.lit(False)).alias(
-            "acknowledged"),
-        (F.coalesce(F.col("resolved"), F.lit(False)) if "resolved" in cols else F.lit(False)).alias("resolved"),
-        (F.col("reading_id") if "reading_id" in cols else F.lit(None).cast("long")).alias("reading_id"),
-        F.current_timestamp().cast("timestamp_ntz").alias("created_at"),
-    )
-    append_new(spark, rows, path, ["id"])
+        given("alert_type", "string", "health_warning"), given("message", "string", None), given("acknowledged", "boolean", False),
+        given("resolved", "boolean", False), given("reading_id", "long", None), F.current_timestamp().cast("timestamp_ntz").alias("created_at"))
+
+
+def append_alerts(spark, path: str, alerts: DataFrame, key: list[str]) -> None:
+    append_new(spark, alert_rows(alerts, key), path, ["id"])
 
 
 def overwrite_dates(df: DataFrame, path: str, date_col: str = "day") -> None:
