@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +36,27 @@ def whole_text(col: str = "text") -> Column:
     return F.coalesce(F.col(col), F.lit(""))
 
 
+#: Columns of a document that corpus stages work on.
+USED = ("doc_id", "text", "lang", "source")
+
+
+def leaves_columns(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Lets a stage on documents work on :data:`USED` columns, and gives the rows that stay all others back unchanged.
+
+    The others travel in one struct, so no name that the stage uses can clash with them. A column
+    that the stage adds replaces one of the same name.
+    """
+    @wraps(stage)
+    def run(docs: DataFrame, *args, **kw) -> DataFrame:
+        used, others = [c for c in docs.columns if c in USED], [c for c in docs.columns if c not in USED]
+        packed = docs.select(*used, F.struct(*[F.col(f"`{c}`") for c in others] or [F.lit(None).alias("none")]).alias("others"))
+        out = stage(packed, *args, **kw)
+        new = [c for c in out.columns if c not in packed.columns]
+        back = [F.col(c) if c in used else F.col("others").getField(c).alias(c) for c in docs.columns if c not in new]
+        return out.select(*back, *new)
+    return run
+
+
 def gapless_index(df: DataFrame, group: str, order: Column, name: str, rows: int) -> DataFrame:
     """Number the rows of each group from 0 without gaps, whatever the size of the group.
 

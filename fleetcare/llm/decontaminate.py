@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetcare.llm.common import leaves_columns
 from fleetcare.llm.text import ALPHANUMERIC, Block, blocks
 
 Q = 8
@@ -168,6 +169,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFra
     return out
 
 
+@leaves_columns
 def clean(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage."""
     keyed = docs.withColumn("_text", F.xxhash64("text"))

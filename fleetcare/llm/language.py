@@ -8,14 +8,16 @@ one-hot bytes is a sum of table rows, so responses are looked up, two bytes at a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from fleetcare.llm.common import leaves_columns
 from fleetcare.llm.text import LOWER, blocks
 
 WINDOW = 128
@@ -24,6 +26,8 @@ FILTERS = 8
 #: Labelled documents, and windows of each, that the network is trained on.
 TRAIN_DOCS, TRAIN_WINDOWS = 4000, 3
 EPOCHS, BATCH, RATE = 4, 64, 0.01
+#: Mean probability under which a document's language counts as unknown to the corpus stage.
+LEAST_SCORE = 0.4
 UNKNOWN = "und"
 #: Windows whose responses are computed at a time.
 STEP = 1024
@@ -148,13 +152,15 @@ def fit(labelled: DataFrame, docs: int = TRAIN_DOCS) -> Network | None:
     """Train on ``TRAIN_WINDOWS`` windows of each of ``docs`` documents, picked by a hash; None without labels.
 
     ``labelled`` has doc_id, text and lang. The sample's bound is a parameter; a few thousand
-    documents tell languages apart however large the corpus is.
+    documents tell languages apart however large the corpus is. Only about twice as many leave their tasks.
     """
+    labelled = labelled.filter("lang is not null and text is not null")
+    pick, share = F.xxhash64("doc_id", "lang", "text"), min(1.0, 2 * docs / max(1, labelled.count()))
     n = F.greatest(F.char_length("text"), F.lit(1))
     parts = [F.substr("text", (F.pmod(F.xxhash64("doc_id", F.lit(i)), n) * F.lit(i > 0).cast("int") + 1).cast("int"), F.lit(WINDOW))
              for i in range(TRAIN_WINDOWS)]
-    sample = (labelled.filter("lang is not null and text is not null")
-              .select("lang", F.xxhash64("doc_id", "lang").alias("pick"), F.array(*parts).alias("parts"))
+    sample = (labelled.filter(F.pmod(pick, F.lit(1 << 30)) < int(share * (1 << 30)))
+              .select("lang", pick.alias("pick"), F.array(*parts).alias("parts"))
               .orderBy("pick", "lang", "parts").limit(docs).collect())
     pairs = [(r["lang"], p.encode()[:WINDOW]) for r in sample for p in r["parts"] if len(p) >= 8]
     if not pairs:
@@ -188,19 +194,24 @@ def _identified(docs: DataFrame, net: Network | None) -> DataFrame:
     docs = docs.select(*names)
     if net is None:
         return docs.select("*", held_out().alias("held_out"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema) + ", lang_pred string, score double"
+    schema = T.StructType([*docs.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
     return docs.mapInArrow(_predict(net), schema).select(
         *names, held_out().alias("held_out"),
         F.when(lettered(), F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
         F.when(lettered(), F.col("score")).otherwise(0.0).alias("score"))
 
 
-def known_language(docs: DataFrame) -> DataFrame:
-    """The documents in a language that the network knows; those without a letter go.
+@leaves_columns
+def known_language(docs: DataFrame, languages: Sequence[str] | None = None, least_score: float = LEAST_SCORE) -> DataFrame:
+    """The documents predicted to be in one of ``languages`` (None: any that was learned) with ``least_score`` at least.
 
-    Where no label could train a network, no language is known to be wrong: all documents with a letter stay.
+    Texts without a letter go. Where no label could train a network, no language is known to be
+    wrong: all documents with a letter stay.
     """
     net = fit(docs.filter(~held_out()))
     if net is None:
         return docs.filter(lettered())
-    return _identified(docs, net).filter(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    wanted = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)
+    if languages is not None:
+        wanted &= F.col("lang_pred").isin(*languages)
+    return _identified(docs, net).filter(wanted).select(*docs.columns)

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetcare.llm.common import BLOCK_ROWS, stored
+from fleetcare.llm.common import leaves_columns, BLOCK_ROWS, stored
 
 #: A word for the size of a document: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -137,6 +137,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHAR
                       (F.col("whole") + F.round("chance")).cast("int").alias("copies"))
 
 
+@leaves_columns
 def mixture(docs: DataFrame) -> DataFrame:
     """The documents that the mix takes, each as often as it does."""
     keys = ["text_hash", "order", "_source"]

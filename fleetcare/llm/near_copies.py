@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetcare.llm.common import stored, whole_text
+from fleetcare.llm.common import leaves_columns, stored, whole_text
 from fleetcare.llm.components import components
 from fleetcare.llm.text import ALPHANUMERIC, NOT_SPACE, Powers, Words, blocks, grams, mixed, signed, words
 
@@ -190,6 +190,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     return near_groups(docs, 3, 85, NOT_SPACE).select("doc_id", "n_shingles", "component_id", "kept")
 
 
+@leaves_columns
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """One document of each group of near copies, at the default shingles and similarity; repeated rows stay once."""
     keys = ["_id", "_text"]

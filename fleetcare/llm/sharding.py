@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetcare.llm.common import gapless_index, stored, whole_text
+from fleetcare.llm.common import leaves_columns, gapless_index, stored, whole_text
 
 SHARDS = 24
 #: Bins per node and round; after four rounds a cut is exact to a 4-billionth of the node's range.
@@ -122,6 +122,7 @@ def shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+@leaves_columns
 def with_shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """``docs`` with the shard of each document."""
+    """``docs`` with the shard of each document, in place of a column ``shard`` that they may have."""
     return docs.withColumn("shard", kd_tree(points(docs), ["x", "y"], "size", shards).shard(coordinates()).cast("int"))
