@@ -7,11 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcare.functions.time import MICROS_PER_DAY, epoch_micros
+from fleetcare.functions.time import MICROS_PER_DAY, epoch_micros, hours_between
 from fleetcare.operators.features import kept_readings
+from fleetcare.operators.history import BUCKET, HALO, bucket_window, neighbours, with_history
 from fleetcare.operators.quantiles import exact_quantiles
 from fleetcare.plans.alerts import canon_sql
 from fleetcare.plans.common import AS_OF, all_readings, as_of_col, tables, with_canonical_type
+from fleetcare.registry import BATTERY
 from fleetcare.session import shared_dir
 
 COMPONENT = ["component_type", "component_id"]
@@ -101,3 +103,37 @@ s AS (SELECT *, median(abs(value - centre)) OVER (PARTITION BY component_type, w
 SELECT component_type, component_id, week_start, measurement, value, centre, (value - centre) / (1.4826 * spread) AS score FROM s
 WHERE spread >= 1e-9 AND abs(value - centre) > 3.5 * 1.4826 * spread
 """
+
+
+def charge_sessions(spark: SparkSession, folder: str, hours: float = 24) -> DataFrame:
+    """Each battery's charge and discharge sessions with their depth and peak temperature, to judge how hard it is used.
+
+    A session is an unbroken run of readings with one charge status; a silence of more than ``hours``
+    ends it too. A reading that begins one is told by the reading before it, and the others take the
+    last beginning before them, so a busy battery is split by time.
+    """
+    part, order = ["battery_id"], ["timestamp"]
+    df = tables(spark, folder).battery_data.select("id", "battery_id", "timestamp", "charge_status", "soc", "temperature")
+    rows = with_history(kept_readings(df, BATTERY).filter(F.col("charge_status").isNotNull()), part, order, 2)
+    before = lambda c: F.lag(c).over(bucket_window(part, order))
+    begins = before("timestamp").isNull() | (before("charge_status") != F.col("charge_status")) | (hours_between(before("timestamp"), "timestamp") > hours)
+    rows = rows.withColumn("begins", begins).filter(~F.col(HALO)).drop(HALO, BUCKET)
+    rows = neighbours(rows, part, order, {"start": F.when(F.col("begins"), F.col("timestamp"))})
+    return rows.groupBy("battery_id", F.col("prev_start").alias("session_start")).agg(
+        F.max("timestamp").alias("session_end"), F.first("charge_status").alias("charge_status"), F.count(F.lit(1)).alias("readings"),
+        F.min_by("soc", "timestamp").alias("soc_start"), F.max_by("soc", "timestamp").alias("soc_end"), F.max("temperature").alias("max_temperature"),
+    ).select("battery_id", "session_start", "session_end", "charge_status", "readings", "soc_start", "soc_end",
+             (F.col("soc_end") - F.col("soc_start")).alias("soc_change"), "max_temperature")
+
+
+CHARGE_SESSIONS_SQL = """
+WITH k AS (SELECT * FROM battery_data QUALIFY row_number() OVER (PARTITION BY battery_id, "timestamp" ORDER BY id) = 1),
+b AS (SELECT *, lag(charge_status) OVER w AS was, lag("timestamp") OVER w AS seen FROM k WHERE charge_status IS NOT NULL
+  WINDOW w AS (PARTITION BY battery_id ORDER BY "timestamp")),
+s AS (SELECT *, COUNT(*) FILTER (WHERE was IS NULL OR was <> charge_status OR "timestamp" - seen > INTERVAL 24 HOUR)
+  OVER (PARTITION BY battery_id ORDER BY "timestamp") AS n FROM b)
+SELECT battery_id, MIN("timestamp") AS session_start, MAX("timestamp") AS session_end, any_value(charge_status) AS charge_status,
+  COUNT(*) AS readings, CAST(arg_min(soc, "timestamp") AS DOUBLE) AS soc_start, CAST(arg_max(soc, "timestamp") AS DOUBLE) AS soc_end,
+  CAST(arg_max(soc, "timestamp") AS DOUBLE) - CAST(arg_min(soc, "timestamp") AS DOUBLE) AS soc_change,
+  CAST(MAX(temperature) AS DOUBLE) AS max_temperature FROM s GROUP BY battery_id, n
+"""

@@ -137,3 +137,25 @@ def test_planning_may_extend_the_schedule_it_reads(spark, folder):
     for _ in range(2):
         assert jobs.plan_work_orders(spark, f, schedule=f"{f}/maintenance_schedule.parquet").count() == 1
     assert spark.read.parquet(f"{f}/maintenance_schedule.parquet").count() == 1
+
+
+def test_charge_sessions(spark, folder):
+    r = lambda i, hour, status, soc, b="A": {"id": i, "battery_id": b, "timestamp": START + dt.timedelta(hours=hour), "charge_status": status, "soc": soc, "temperature": 20.0 + i}
+    f = folder(battery_data=[
+        r(9, 30, "charging", 60.0), r(1, 0, "charging", 40.0), r(2, 20, "charging", 50.0), r(3, 20, "discharging", 1.0),  # sent again: the first counts
+        r(4, 25, None, 0.0), r(5, 40, "discharging", 55.0), r(6, 64, "discharging", 30.0), r(7, 88.5, "discharging", 20.0), r(8, 0, "charging", 10.0, "B")])
+    got = sorted((s.battery_id, (s.session_start - START).total_seconds() / 3600, (s.session_end - START).total_seconds() / 3600, s.readings, s.soc_change, s.max_temperature)
+                 for s in trends.charge_sessions(spark, f).collect())
+    assert got == [("A", 0, 30, 3, 20.0, 29.0), ("A", 40, 64, 2, -25.0, 26.0), ("A", 88.5, 88.5, 1, 0.0, 27.0), ("B", 0, 0, 1, 0.0, 28.0)]
+
+
+def test_alert_storms(spark, folder):
+    """One alert every ten hours for 20 days, then five components at once; the same burst on the third day isn't judged."""
+    alert = lambda hour, c, text: {"component_type": "Battery Bank", "component_id": c, "timestamp": START + dt.timedelta(hours=hour, minutes=5), "severity": "high",
+                                   "alert_type": "t", "message": text}
+    rows = [alert(h, "A", f"{h}") for h in range(0, 480, 10)] + [alert(h, c, f"burst {h}") for h in (72, 485) for c in "ABCDE"]
+    rows += [alert(486, c, "burst 485") for c in "ABCDE"]  # raised again: no alerts of their own
+    got = outcomes.alert_storms(spark, folder(alerts=rows)).collect()
+    assert [(r.hour_start, r.alerts, r.components) for r in got] == [(START + dt.timedelta(hours=485), 5, 5)]
+    counts = np.array([(h % 10 == 0 and h < 480) + 5 * (h == 72) for h in range(485)])
+    assert (got[0].usual, got[0].spread) == pytest.approx((counts.mean(), counts.std()))
