@@ -168,6 +168,27 @@ def committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
+def put_in_place(spark: SparkSession, new: str, path: str) -> None:
+    """Move the folder ``new`` to ``path``. What was there before stays beside it, as ``<path>.before-<time>``."""
+    jvm = spark.sparkContext._jvm
+    to = jvm.org.apache.hadoop.fs.Path(path)
+    fs = to.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    moves = [(path, f"{path}.before-{time.time_ns()}")] if fs.exists(to) else []
+    for a, b in [*moves, (new, path)]:
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(a), jvm.org.apache.hadoop.fs.Path(b)):
+            raise OSError(f"{a} can't be moved to {b}")
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` beside the table at ``path`` and let it take that place once it is whole.
+
+    A stop during the write leaves the old table as it was. ``df`` may read from ``path``, but not afterwards.
+    """
+    new = f"{path}.new-{time.time_ns()}"
+    df.write.parquet(new)
+    put_in_place(df.sparkSession, new, path)
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     jvm = spark.sparkContext._jvm

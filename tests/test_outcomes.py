@@ -7,7 +7,6 @@ import pytest
 
 from fleetcare.operators.quantiles import exact_quantiles
 from fleetcare.plans import jobs, outcomes, trends
-from fleetcare.sources.schemas import SCHEMAS
 
 START = dt.datetime(2026, 9, 1)
 
@@ -16,22 +15,6 @@ def day(n: float) -> dt.datetime:
     return START + dt.timedelta(days=n)
 
 
-@pytest.fixture
-def folder(spark, tmp_path):
-    """Writes tables from rows given as dictionaries; what a row leaves out is null, ids count from 1."""
-
-    def write(**tables):
-        for name, schema in SCHEMAS.items():
-            rows = [{"id": i, **row} for i, row in enumerate(tables.get(name, []), 1)]
-            names = {f.name for f in schema}
-            assert all(set(r) <= names for r in rows)
-            plain = ", ".join(f"{f.name} {'double' if 'decimal' in f.dataType.simpleString() else f.dataType.simpleString()}" for f in schema)
-            df = spark.createDataFrame([[r.get(f.name) for f in schema] for r in rows], plain)
-            df.select(*[df[f.name].cast(f.dataType) for f in schema]).write.mode("overwrite").parquet(f"{tmp_path}/{name}.parquet")
-        return str(tmp_path)
-    return write
-
-
 def by_key(df, *key):
     return {tuple(r[k] for k in key): r.asDict() for r in df.collect()}
 
@@ -159,3 +142,36 @@ def test_alert_storms(spark, folder):
     assert [(r.hour_start, r.alerts, r.components) for r in got] == [(START + dt.timedelta(hours=485), 5, 5)]
     counts = np.array([(h % 10 == 0 and h < 480) + 5 * (h == 72) for h in range(485)])
     assert (got[0].usual, got[0].spread) == pytest.approx((counts.mean(), counts.std()))
+
+
+def test_maintenance_survival(spark, folder):
+    order = lambda c, d, **kw: {"component_type": "batteries", "component_id": c, "priority": "LOW", "status": "completed", "scheduled_date": day(0), "completed_date": day(d)} | kw
+    alert = lambda c, d, text="m", **kw: {"component_type": "Battery", "component_id": c, "timestamp": day(d), "severity": "critical", "alert_type": "t", "message": text} | kw
+    f = folder(
+        maintenance_schedule=[
+            order("A", 0), order("A", 0),  # one run, which fails on day 10
+            order("B", 0), order("B", 10),  # ended by maintenance at the very time of a failure: failed on day 10; then on until as_of
+            order("C", 0), order("C", 20),  # maintained on day 20 before it failed; the second run fails after 5 days
+            order("D", 5, status="scheduled"), order("E", 200), order("F", 5, component_type="crane")],
+        alerts=[alert("A", 0, "at the start"), alert("A", 10.5), alert("A", 12), alert("B", 10), alert("C", 25.9), alert("C", 21, severity="high")])
+    got = sorted(tuple(r) for r in outcomes.maintenance_survival(spark, f).collect())
+    assert [r[:4] for r in got] == [("battery", 5, 5, 1), ("battery", 10, 4, 2)]
+    assert [r[4] for r in got] == pytest.approx([0.8, 0.4])
+
+
+def test_failure_precursors(spark, folder):
+    r = lambda i, d, volts, b="A": {"id": i, "battery_id": b, "timestamp": day(d), "voltage": volts, "soc": 50.0}
+    alert = lambda d, kind="low_soc": {"component_type": "batteries", "component_id": "A", "timestamp": day(d), "severity": "high", "alert_type": kind, "message": "m"}
+    f = folder(
+        battery_data=[
+            r(1, 0, 10.0), r(2, 6.9, 14.0),  # normal: the alert is more than three days away
+            r(3, 7, 20.0), r(4, 9, 22.0), r(9, 9, 99.0),  # before it; the last one was sent again
+            r(5, 10, 99.0), r(6, 13, 99.0),  # at the alert and up to three days after: not used
+            r(7, 13.1, 12.0), r(8, 9, 12.0, "B")],
+        alerts=[alert(10), alert(10), alert(9.5, "rul")])
+    got = by_key(outcomes.failure_precursors(spark, f), "component_type", "alert_type", "measurement")
+    assert {k[:2] for k in got} == {("battery", "low_soc")} and len(got) == 7
+    volts = got["battery", "low_soc", "voltage"]
+    assert (volts["before_n"], volts["normal_n"], volts["before_mean"], volts["normal_mean"]) == (2, 4, 21.0, 12.0)
+    assert volts["shift"] == pytest.approx(9 / np.std([10, 14, 12, 12]))
+    assert got["battery", "low_soc", "soc"]["shift"] is None and got["battery", "low_soc", "cycle_count"]["before_n"] == 0
