@@ -3,7 +3,8 @@
 A passage of length L that appears with at most e edits shares at least ``L - q + 1 - q * e`` of
 its q-grams with the place where it appears, all near one diagonal ``document position - passage
 position``. Shared q-grams are counted in overlapping bands of diagonals; only bands that reach
-the bound are compared in full, by an alignment that stays within e of the diagonal.
+the bound are compared in full, by an alignment that stays within e of the band. Short passages are
+looked for by shorter q-grams, so that the bound is above zero for every passage.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from fleetcare.llm.common import leaves_columns
 from fleetcare.llm.text import ALPHANUMERIC, Block, blocks
 
+#: Characters of the longest q-grams, and of the shortest passage.
 Q = 8
 #: Edits allowed for each character of a passage.
 EDITS = 0.1
@@ -39,14 +41,15 @@ def plain(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
             np.searchsorted(place, block.starts), np.searchsorted(place, block.ends))
 
 
-def codes(data: np.ndarray) -> np.ndarray:
-    """Every ``Q`` neighbouring bytes as one number."""
-    n = max(0, len(data) - Q + 1)
+def codes(data: np.ndarray, q: int = Q) -> np.ndarray:
+    """Every ``q`` neighbouring bytes as one number."""
+    n = max(0, len(data) - q + 1)
+    data = np.concatenate([data, np.zeros(Q, np.uint8)])
     out = np.empty(n, np.uint64)
     for r in range(min(Q, n)):
         m = len(out[r::Q])
         out[r::Q] = np.frombuffer(data[r:r + m * Q].tobytes(), "<u8")
-    return out
+    return out & np.uint64((1 << 8 * q) - 1)
 
 
 def _slot(code: np.ndarray) -> np.ndarray:
@@ -68,8 +71,11 @@ class Passages:
         self.ids = [i for i, _ in items]
         size = np.array([len(t) for t in self.texts], np.int64)
         self.edits = (size * EDITS).astype(np.int64)
-        self.need = np.maximum(size - Q + 1 - Q * self.edits, 1)
-        every = [codes(t) for t in self.texts]
+        # with q at most size / (edits + 1), the lemma asks for one shared q-gram at least
+        self.q = np.minimum(size // (self.edits + 1), Q)
+        self.need = np.maximum(size - self.q + 1 - self.q * self.edits, 1)
+        every = [codes(t, q) if len(t) >= Q else np.zeros(0, np.uint64) for t, q in zip(self.texts, self.q.tolist())]
+        self.sizes = sorted({q for t, q in zip(self.texts, self.q.tolist()) if len(t) >= Q})
         code = np.concatenate([np.zeros(0, np.uint64), *every])
         order = np.argsort(code, kind="stable")
         self.code, self.first, self.count = np.unique(code[order], return_index=True, return_counts=True)
@@ -79,36 +85,48 @@ class Passages:
         self.filter[_slot(self.code)] = True
 
 
-def aligned(passage: np.ndarray, text: np.ndarray, edits: int) -> tuple[int, int]:
-    """The fewest edits between the passage and any part of the text, and where that part ends; stops beyond ``edits``."""
-    where = text.tobytes().find(passage.tobytes())
+def aligned(passage: np.ndarray, text: np.ndarray, first: int, last: int, edits: int) -> tuple[int, int, int]:
+    """The fewest edits between the passage and a part of the text, and where that part starts and ends; stops beyond ``edits``.
+
+    Only places within ``edits`` of the diagonals ``first`` to ``last`` are looked at. Of parts that
+    need equally many edits, the one that starts first counts.
+    """
+    low, width = first - edits, last - first + 2 * edits + 1
+    near = text[max(low, 0):max(low + width + len(passage), 0)]
+    where = near.tobytes().find(passage.tobytes())
     if where >= 0:
-        return 0, where + len(passage)
-    steps = np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, np.int64)
+        return 0, max(low, 0) + where, max(low, 0) + where + len(passage)
+    # bytes outside of the text equal none in the passage; a cell holds its edits and, in the lower bits, where its part starts
+    padded = np.zeros(len(passage) + width, np.uint8)
+    padded[max(-low, 0):max(-low, 0) + len(near)] = near[:len(padded) - max(-low, 0)]
+    one = 1 << 32
+    steps, row = np.arange(width) * one, np.arange(width)
     for i, c in enumerate(passage):
-        new = row + 1
-        np.minimum(new[1:], row[:-1] + (text != c), out=new[1:])
-        new[0] = i + 1
+        new = row + one * (padded[i:i + width] != c)
+        np.minimum(new[:-1], row[1:] + one, out=new[:-1])
         row = np.minimum.accumulate(new - steps) + steps
-        if row.min() > edits:
-            return edits + 1, 0
+        if row.min() >= (edits + 1) * one:
+            return edits + 1, 0, 0
     end = int(row.argmin())
-    return int(row[end]), end
+    cost, start = divmod(int(row[end]), one)
+    return cost, max(low + start, 0), min(low + end + len(passage), len(text))
 
 
 def _search(passages: Passages) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in blocks(batches):
             data, place, starts, ends = plain(b)
-            code = codes(data)
-            hit = np.flatnonzero(passages.filter[_slot(code)])
-            known = np.minimum(np.searchsorted(passages.code, code[hit]), max(len(passages.code) - 1, 0))
-            same = passages.code[known] == code[hit] if len(passages.code) else np.zeros(len(hit), bool)
-            hit, known = hit[same], known[same]
-            doc = np.searchsorted(starts, hit, "right") - 1
-            inside = hit + Q <= ends[doc]
-            hit, known, doc = hit[inside], known[inside], doc[inside]
+            hits = [(np.zeros(0, np.int64),) * 3]
+            for q in passages.sizes:
+                code = codes(data, q)
+                hit = np.flatnonzero(passages.filter[_slot(code)])
+                known = np.minimum(np.searchsorted(passages.code, code[hit]), len(passages.code) - 1)
+                same = passages.code[known] == code[hit]
+                hit, known = hit[same], known[same]
+                doc = np.searchsorted(starts, hit, "right") - 1
+                inside = hit + q <= ends[doc]
+                hits.append((hit[inside], known[inside], doc[inside]))
+            hit, known, doc = map(np.concatenate, zip(*hits))
             n = passages.count[known]
             which = np.repeat(passages.first[known] - np.cumsum(n) + n, n) + np.arange(n.sum())
             item, hit, doc = passages.item[which], np.repeat(hit, n), np.repeat(doc, n)
@@ -132,15 +150,13 @@ def _search(passages: Passages) -> Callable[[Iterable[pa.RecordBatch]], Iterator
             for (pair, band), n in sorted(whole.items(), key=lambda x: (-x[1], x[0])):
                 d, i = divmod(pair, len(passages.ids))
                 edits = int(passages.edits[i])
-                first = int(starts[d]) + band * (edits + 1) - (1 << 34)
-                low, high = max(first - edits, int(starts[d])), min(first + 3 * (edits + 1) + len(passages.texts[i]), int(ends[d]))
-                if n < passages.need[i] or (d, i) in seen or high <= low:
+                if n < passages.need[i] or (d, i) in seen:
                     continue
-                cost, end = aligned(passages.texts[i], data[low:high], edits)
+                first = band * (edits + 1) - (1 << 34)
+                cost, begin, end = aligned(passages.texts[i], data[starts[d]:ends[d]], first, first + 2 * edits + 1, edits)
                 if cost <= edits:
                     seen.add((d, i))
-                    end += low
-                    begin = max(low, end - len(passages.texts[i]))
+                    begin, end = begin + int(starts[d]), end + int(starts[d])
                     rows.append((d, passages.ids[i], int(place[begin] - b.starts[d]), int(place[end - 1] + 1 - b.starts[d]), cost))
             cols = list(zip(*rows)) if rows else [[]] * 5
             own = b.rows().drop_columns("text").take(pa.array(cols[0], pa.int64()))
@@ -155,7 +171,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFra
 
     Case, punctuation and white space don't count. A passage is found with up to ``EDITS`` edits
     for each of its characters, once in each document, at the place with the most shared q-grams.
-    Null texts and passages of fewer than ``Q`` characters match nothing. Clean documents give no row.
+    Null texts, passages of fewer than ``Q`` characters and those without an item_id match nothing.
+    Clean documents give no row.
     """
     items = benchmark.filter("text is not null and item_id is not null").select("item_id", "text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
