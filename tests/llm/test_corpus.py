@@ -222,3 +222,11 @@ def test_empty_tables(spark, empty):
     for out in (mixing.mixed_words(empty), content_sort.exact_groups(empty), sharding.shard(empty), licenses.license_scan(empty), decontaminate.leaks(empty, bench),
                 decontaminate.leaks(empty, bench.limit(0)), language.identify(empty), near_copies.near_copies(empty), repeats.without_repeats(empty), passages.repeated_passages(empty)):
         assert out.count() == 0
+
+
+def test_copies_are_repeated_from_end_to_end(spark):
+    rng = random.Random(8)
+    long, short = sentence(rng, 50), sentence(rng, 49)
+    texts = [f" {long}. ", f" {long}. ", short, short, "", "", None, "é" + sentence(rng, 60)]
+    got = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.first_word, r.last_word, r.like_doc_id) for r in got) == [(0, 0, 49, 0), (1, 0, 49, 0)]
