@@ -126,7 +126,8 @@ def neighbours(
         summary_aggs.append(F.max_by(v, F.when(v.isNotNull(), okey)).alias(f"_last_{name}"))
         summary_aggs.append(F.min_by(v, F.when(v.isNotNull(), okey)).alias(f"_first_{name}"))
     summary = b.groupBy(*part, BUCKET).agg(*summary_aggs)
-    sw = Window.partitionBy(*part).orderBy(BUCKET)
+    # later rows are looked at in falling order: a frame that ends at the last row is run through anew for every row
+    sw, sw_back = Window.partitionBy(*part).orderBy(BUCKET), Window.partitionBy(*part).orderBy(F.col(BUCKET).desc())
     carry = summary.select(
         *part,
         BUCKET,
@@ -137,13 +138,13 @@ def neighbours(
                 F.last(f"_last_{name}", ignorenulls=True)
                 .over(sw.rowsBetween(Window.unboundedPreceding, -1))
                 .alias(f"_cprev_{name}"),
-                F.first(f"_first_{name}", ignorenulls=True)
-                .over(sw.rowsBetween(1, Window.unboundedFollowing))
+                F.last(f"_first_{name}", ignorenulls=True)
+                .over(sw_back.rowsBetween(Window.unboundedPreceding, -1))
                 .alias(f"_cnext_{name}"),
             )
         ],
     )
-    w = bucket_window(part, order)
+    w, w_back = bucket_window(part, order), Window.partitionBy(*part, BUCKET).orderBy(*[F.col(o).desc() for o in order])
     inb = b.select(
         "*",
         *[
@@ -153,8 +154,8 @@ def neighbours(
                 F.last(f"_v_{name}", ignorenulls=True)
                 .over(w.rowsBetween(Window.unboundedPreceding, 0))
                 .alias(f"_iprev_{name}"),
-                F.first(f"_v_{name}", ignorenulls=True)
-                .over(w.rowsBetween(0, Window.unboundedFollowing))
+                F.last(f"_v_{name}", ignorenulls=True)
+                .over(w_back.rowsBetween(Window.unboundedPreceding, 0))
                 .alias(f"_inext_{name}"),
             )
         ],

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fleetcare.operators.asof import asof_join
 from fleetcare.operators.clean import fill_forward_backward, interpolate_time
 from fleetcare.operators.features import add_row_window_features
+from fleetcare.operators.history import neighbours
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -145,3 +146,9 @@ def test_plans_have_no_unpartitioned_window(frame):
     assert "SinglePartition" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
     assert Window is not None
+
+
+def test_neighbours_run_through_a_bucket_once(frame):
+    # a frame from the current row to the last one is evaluated anew for every row
+    plan = neighbours(frame[0], ["comp"], ["timestamp", "id"], {"v": F.col("v")})._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "unboundedfollowing$()" not in plan
