@@ -217,6 +217,16 @@ def test_edited_passages_are_found_however_many_share_them(spark):
     assert len(got & shared) >= 0.98 * len(shared) and len(texts) - 1 not in got
 
 
+def test_passages_are_found_that_share_each_part_with_others_too(spark):
+    rng, texts = random.Random(5), []
+    line, before, behind = sentence(rng, 20), [sentence(rng, 14) for _ in range(10)], [sentence(rng, 15) for _ in range(10)]
+    for i in range(200):  # only two documents have the same words on both sides of the line
+        own = [before[i // 20], "edited" + sentence(rng, 1), line, "edited" + sentence(rng, 1), behind[i // 2 % 10]]
+        texts.append(" ".join([sentence(rng, 59), f"start{i}", *own, f"end{i}", sentence(rng, 60)]))
+    got = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.first_word, r.last_word, r.like_doc_id) for r in got) == [(i, 60, 110, i ^ 1) for i in range(200)]
+
+
 def test_empty_tables(spark, empty):
     bench = spark.createDataFrame([(1, "some passage of a benchmark")], "item_id long, text string")
     for out in (mixing.mixed_words(empty), content_sort.exact_groups(empty), sharding.shard(empty), licenses.license_scan(empty), decontaminate.leaks(empty, bench),
