@@ -227,6 +227,15 @@ def test_passages_are_found_that_share_each_part_with_others_too(spark):
     assert sorted((r.doc_id, r.first_word, r.last_word, r.like_doc_id) for r in got) == [(i, 60, 110, i ^ 1) for i in range(200)]
 
 
+def test_places_of_a_common_phrase_keep_what_lone_ones_ask_for(spark):
+    rng, line = random.Random(7), sentence(random.Random(6), 60)
+    texts = spark.createDataFrame([(i, f"{line} {sentence(rng, 60)}", [20]) for i in range(40)], "text_hash long, text string, places array<int>")
+    parts = texts.mapInArrow(passages._shared_parts, "text_hash long, low array<int>, size array<int>, data binary")
+    kept = lambda lone: passages._keyed(spark.createDataFrame([(1, i, 20, i in lone) for i in range(40)], "phrase long, text_hash long, at int, lone boolean"), parts)
+    assert kept(()).count() == 0  # all were found before, so nothing is left to compare
+    assert {r.text_hash for r in kept({3}).collect()} == set(range(40))
+
+
 def test_empty_tables(spark, empty):
     bench = spark.createDataFrame([(1, "some passage of a benchmark")], "item_id long, text string")
     for out in (mixing.mixed_words(empty), content_sort.exact_groups(empty), sharding.shard(empty), licenses.license_scan(empty), decontaminate.leaks(empty, bench),
