@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import random
+import re
 
 import pytest
 
@@ -38,6 +39,13 @@ def test_features_know_nothing_of_later_readings(spark):
     assert len(early) > 100 and all(whole[i] == pytest.approx(v, abs=1e-6) for i, v in early.items())
 
 
+def test_features_are_made_where_the_readings_are(spark, capsys):
+    df = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).battery_data
+    forecast.forecast_rows(df, BATTERY).explain("formatted")
+    moved = [part for part in capsys.readouterr().out.split("\n\n") if re.match(r"\(\d+\) Exchange", part.strip())]
+    assert moved and not any("_rolling_" in part for part in moved)
+
+
 def test_forecast_beats_the_health_of_today(spark, tmp_path):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     got = forecast.train_health_forecast(spark, folder, models_root=f"{tmp_path}/m", logs_root=f"{tmp_path}/l", forest=ForestParams(10, 6)).collect()
